@@ -94,7 +94,7 @@ def write_index(index: SearchIndex, dest: str, num_files: int | None = None) ->
 
 def read_index(spark: SparkSession, path: str) -> SearchIndex:
     return SearchIndex(
-        spark.read.parquet(f"{path}/postings"),
+        spark.read.parquet(f"{path}/postings").select("term", "id", "published_date", "tf", "doc_len"),
         spark.read.parquet(f"{path}/term_stats"),
         spark.read.parquet(f"{path}/corpus_stats"),
     )
