@@ -112,17 +112,28 @@ class LandingIngest:
         return len(batches)
 
     def _run_batch(self, raw: DataFrame, base: DataFrame | None, files: list[str]) -> None:
+        files_df = self.spark.createDataFrame([(f,) for f in files], "source_file string")
+        self.apply_batch(raw.join(F.broadcast(files_df), "source_file", "left_semi"), base)
+
+    def apply_batch(self, rows: DataFrame, base: DataFrame | None = None, batch_id: int | None = None) -> bool:
+        """Merge landed ``rows`` into the collection as one committed batch.
+
+        ``batch_id`` defaults to the next id; a batch id already committed
+        (a replay after a restart) is skipped. Returns whether it committed.
+        """
         spark = self.spark
         last = self.last_commit()
-        batch_id = 0 if last is None else last[0] + 1
+        if batch_id is None:
+            batch_id = 0 if last is None else last[0] + 1
+        elif last is not None and batch_id <= last[0]:
+            return False
         if last is not None:
             current = read_collection(spark, last[1], with_versions=True)
         elif base is not None:
             current = base.select(*COLLECTION_COLUMNS)
         else:
             current = spark.createDataFrame([], STORED_ARTICLES_SCHEMA)
-        files_df = spark.createDataFrame([(f,) for f in files], "source_file string")
-        rows = raw.join(F.broadcast(files_df), "source_file", "left_semi")
+        rows = rows.persist()
         tag = f"{batch_id:08d}-{uuid.uuid4().hex[:8]}"
         snapshot = f"{self.root}/snapshots/{tag}"
         quarantine = f"{self.root}/quarantine/{tag}"
@@ -141,6 +152,8 @@ class LandingIngest:
             )
         )
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
+        rows.unpersist()
+        return True
 
 
 def final_collection(ingest: LandingIngest) -> DataFrame:
