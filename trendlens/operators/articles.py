@@ -53,6 +53,24 @@ def has_body(c: str | Column = "clean_body") -> Column:
     return col.isNotNull() & (col != "")
 
 
+# With the default cleaner a body survives cleaning and trimming exactly when
+# it holds an ASCII letter or digit: everything else is deleted or trimmed.
+_SURVIVING_CHAR = "[a-zA-Z0-9]"
+
+
+def body_survives_cleaning(raw_body: str | Column = "body_text", pattern: str = CLEAN_PATTERN) -> Column:
+    """Whether the cleaned, trimmed body is non-empty, tested on the raw body.
+
+    Filters are pushed below the projection that cleans, so testing the
+    cleaned body would run the cleaning regex twice per row; a search for one
+    surviving character is equivalent and cheap.
+    """
+    col = F.col(raw_body) if isinstance(raw_body, str) else raw_body
+    if pattern == CLEAN_PATTERN:
+        return col.isNotNull() & col.rlike(_SURVIVING_CHAR)
+    return has_body(F.substring(trimmed_clean_body(col, pattern), 1, MAX_BODY_CHARS))
+
+
 def clean_articles(
     raw: DataFrame,
     pattern: str = CLEAN_PATTERN,
@@ -65,7 +83,7 @@ def clean_articles(
     along (for example ``ingested_at`` and ``row_index`` when versions of an
     id must be compared later).
     """
-    cleaned = with_cleaned_fields(raw, pattern, max_chars).filter(has_body())
+    cleaned = with_cleaned_fields(raw.filter(body_survives_cleaning("body_text", pattern)), pattern, max_chars)
     return cleaned.select(
         "id",
         "published_date",
@@ -150,7 +168,7 @@ def monthly_article_counts(articles: DataFrame) -> DataFrame:
 
 def body_length_profile(raw: DataFrame, max_chars: int = MAX_BODY_CHARS) -> DataFrame:
     """Per raw section, the length profile of cleaned bodies and cut count."""
-    cleaned = with_cleaned_fields(raw, max_chars=max_chars).filter(has_body())
+    cleaned = with_cleaned_fields(raw.filter(body_survives_cleaning()), max_chars=max_chars)
     return cleaned.groupBy("section_id").agg(
         F.count(F.lit(1)).alias("n_articles"),
         F.avg(F.length("clean_body")).alias("avg_chars"),

@@ -101,11 +101,24 @@ def load_extract(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return kept.unionByName(winners.select(*COLLECTION_COLUMNS))
 
 
-def write_collection(collection: DataFrame, dest: str, keep_versions: bool = True) -> None:
-    """Write a collection at ``dest`` partitioned by publication month."""
+def write_collection(
+    collection: DataFrame, dest: str, keep_versions: bool = True, num_files: int | None = None
+) -> None:
+    """Write a collection at ``dest`` partitioned by publication month.
+
+    Rows are range-partitioned by (month, id) before the write: each task
+    writes one or a few adjacent months, and a month holding a large share
+    of the articles is split across several tasks instead of one.
+    """
     cols = COLLECTION_COLUMNS + ([c for c in VERSION_COLUMNS if c in collection.columns] if keep_versions else [])
     out = collection.select(*cols).withColumn(PARTITION_COLUMN, month_start(utc_date("published_date")))
-    out.repartition(PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(dest)
+    n = num_files or int(out.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (
+        out.repartitionByRange(n, PARTITION_COLUMN, "id")
+        .write.mode("overwrite")
+        .partitionBy(PARTITION_COLUMN)
+        .parquet(dest)
+    )
 
 
 def read_collection(spark, path: str, with_versions: bool = False) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import utc_date
-from trendlens.operators.articles import has_body, with_cleaned_fields
+from trendlens.operators.articles import body_survives_cleaning, with_cleaned_fields
 
 VERSION_ORDER = ["ingested_at", "row_index"]
 
@@ -26,7 +26,7 @@ def with_validity(raw: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("id").isNull(), F.lit("null_id"))
         .when(F.col("published_date").isNull(), F.lit("bad_date"))
-        .when(~has_body(), F.lit("empty_body"))
+        .when(~body_survives_cleaning("body_text"), F.lit("empty_body"))
     )
     return cleaned.withColumn("reason", reason)
 
@@ -70,7 +70,7 @@ def landing_file_summary(raw: DataFrame, late_days: int = 7) -> DataFrame:
         (F.count(F.lit(1)) - F.count_distinct("row_index")).alias("n_repeated"),
         F.count_if(F.col("id").isNull()).alias("n_null_id"),
         F.count_if(F.col("published_date").isNull()).alias("n_bad_date"),
-        F.count_if(~has_body()).alias("n_empty_body"),
+        F.count_if(~body_survives_cleaning("body_text")).alias("n_empty_body"),
         F.count_if(F.col("published_date").isNotNull() & (delay > late_days)).alias("n_late"),
     )
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,24 +67,38 @@ def corpus_stats_of(tokens: DataFrame) -> DataFrame:
     ).withColumn("avg_len", F.col("total_len") / F.col("n_docs"))
 
 
-def build_index(stored: DataFrame) -> SearchIndex:
-    """Index every stored article with a body, whatever its date (lazy)."""
-    tokens = index_tokens(stored)
-    postings = postings_of(tokens)
-    return SearchIndex(postings, term_stats_of(postings), corpus_stats_of(tokens))
+def build_index(stored: DataFrame, persist: bool = True) -> SearchIndex:
+    """Index every stored article with a body, whatever its date.
+
+    Postings are persisted (memory, spilling to disk) so term statistics,
+    corpus statistics and the searches of one job share a single tokenizing
+    pass; a lost cached block is recomputed from its lineage. The article
+    count comes from the stored rows (articles whose body has no token still
+    count); the token total is the sum of the postings' term counts.
+    """
+    postings = postings_of(index_tokens(stored))
+    if persist:
+        postings = postings.persist(StorageLevel.MEMORY_AND_DISK)
+    n_docs = stored.select(F.count_if(F.col("body_text").isNotNull()).alias("n_docs"))
+    total = postings.select(F.coalesce(F.sum("tf"), F.lit(0)).cast("long").alias("total_len"))
+    corpus = n_docs.select(
+        "n_docs", total.scalar().alias("total_len")
+    ).withColumn("avg_len", F.col("total_len") / F.col("n_docs"))
+    return SearchIndex(postings, term_stats_of(postings), corpus)
 
 
 def write_index(index: SearchIndex, dest: str, num_files: int | None = None) -> None:
     """Write the index tables under ``dest``.
 
-    Postings are range-partitioned and sorted by term, so each term's
-    postings sit in one file region and Parquet row-group statistics let a
-    lookup of a few terms skip the rest.
+    Postings are range-partitioned by (term, id) and sorted by term, so each
+    term's postings sit in one file region and Parquet row-group statistics
+    let a lookup of a few terms skip the rest; a very common term spans
+    several files instead of loading one task.
     """
     spark = index.postings.sparkSession
-    n = num_files or spark.sparkContext.defaultParallelism
+    n = num_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
-        index.postings.repartitionByRange(n, "term")
+        index.postings.repartitionByRange(n, "term", "id")
         .sortWithinPartitions("term", "id")
         .write.mode("overwrite")
         .parquet(f"{dest}/postings")

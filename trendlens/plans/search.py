@@ -18,7 +18,13 @@ from trendlens.session import new_work_dir
 TOPIC_KEYS = ["set_id", "topic"]
 
 
-def _index(spark, data_dir) -> SearchIndex:
+def collection_index(spark, data_dir, index_path: str | None = None) -> SearchIndex:
+    """The collection's search index: read from ``index_path`` when given
+    (an index written by ``build_search_index``), else built for this job
+    with its postings persisted, so every use in the job shares one
+    tokenizing pass."""
+    if index_path:
+        return ops.read_index(spark, index_path)
     return ops.build_index(common.stored_articles(spark, data_dir))
 
 
@@ -26,7 +32,7 @@ def build_search_index(spark: SparkSession, data_dir: str, dest: str | None = No
     """Index every stored article with a body and write postings, term
     statistics and corpus statistics; returns the written postings."""
     dest = dest or new_work_dir(spark, "search-index")
-    ops.write_index(_index(spark, data_dir), dest)
+    ops.write_index(ops.build_index(common.stored_articles(spark, data_dir)), dest)
     return ops.read_index(spark, dest).postings
 
 
@@ -55,15 +61,15 @@ def _topic_matches(spark, data_dir, index: SearchIndex) -> DataFrame:
     return m.filter(F.col("published_date").between(F.col("start_date"), F.col("end_date")))
 
 
-def _topic_scores(spark, data_dir) -> DataFrame:
-    index = _index(spark, data_dir)
+def _topic_scores(spark, data_dir, index_path=None) -> DataFrame:
+    index = collection_index(spark, data_dir, index_path)
     return ops.score_matches(index, _topic_matches(spark, data_dir, index), TOPIC_KEYS)
 
 
-def score_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_articles(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
     """BM25 of every article in a saved topic's date range that matches any
     of its words, for all saved topics."""
-    return _topic_scores(spark, data_dir).select(*TOPIC_KEYS, "id", "score")
+    return _topic_scores(spark, data_dir, index_path).select(*TOPIC_KEYS, "id", "score")
 
 
 _SCORES_CTE = f"""{INDEX_CTE},
@@ -83,9 +89,9 @@ SELECT set_id, topic, id, score FROM scores
 """
 
 
-def related_articles(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def related_articles(spark: SparkSession, data_dir: str, n: int = 5, index_path: str | None = None) -> DataFrame:
     """For every saved topic, the ``n`` most relevant articles in its range."""
-    ranked = ops.top_k(_topic_scores(spark, data_dir), TOPIC_KEYS, n)
+    ranked = ops.top_k(_topic_scores(spark, data_dir, index_path), TOPIC_KEYS, n)
     out = ops.with_article_fields(ranked, common.stored_articles(spark, data_dir))
     return out.select(*TOPIC_KEYS, "rank", "id", "score", "title", "published_date", "url", "section")
 
@@ -102,18 +108,20 @@ FROM ranked r JOIN stored_articles a USING (id) WHERE r.rank <= 5
 """
 
 
-def keyword_search(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+def keyword_search(spark: SparkSession, data_dir: str, n: int = 10, index_path: str | None = None) -> DataFrame:
     """Ranked search of the whole collection for the words of topic 1 of the
     earliest saved set; the ``n`` best articles."""
     topics = common.topic_sets(spark, data_dir)
     first_set = topics.select(F.min("set_id")).scalar()
     words = topics.filter((F.col("set_id") == first_set) & (F.col("topic") == 1))
-    return search_keywords(spark, data_dir, ops.topic_queries(words).select("term"), n)
+    return search_keywords(spark, data_dir, ops.topic_queries(words).select("term"), n, index_path)
 
 
-def search_keywords(spark: SparkSession, data_dir: str, terms: DataFrame, n: int = 10) -> DataFrame:
+def search_keywords(
+    spark: SparkSession, data_dir: str, terms: DataFrame, n: int = 10, index_path: str | None = None
+) -> DataFrame:
     """Ranked search of the whole collection for the terms in ``terms``."""
-    index = _index(spark, data_dir)
+    index = collection_index(spark, data_dir, index_path)
     q = terms.select("term").filter(F.col("term").isNotNull() & (F.col("term") != "")).distinct()
     q = q.withColumn("query", F.lit(1))
     scores = ops.score_matches(index, ops.match_postings(index, q, ["query"]), ["query"])
@@ -144,6 +152,7 @@ def similar_articles(
     end: str = common.DEFAULT_MODEL_END,
     n_terms: int = 5,
     n: int = 3,
+    index_path: str | None = None,
 ) -> DataFrame:
     """For each window article, the ``n`` most similar other articles of the
     collection, found by searching with its top TF-IDF terms."""
@@ -154,7 +163,7 @@ def similar_articles(
         .filter(F.col("r") <= n_terms)
         .select(F.col("id").alias("query_id"), "term")
     )
-    index = _index(spark, data_dir)
+    index = collection_index(spark, data_dir, index_path)
     matches = ops.match_postings(index, queries, ["query_id"]).filter(F.col("id") != F.col("query_id"))
     scores = ops.score_matches(index, matches, ["query_id"])
     ranked = ops.top_k(scores, ["query_id"], n)
@@ -163,11 +172,11 @@ def similar_articles(
     )
 
 
-def topic_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_hit_counts(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
     """For every saved topic: distinct words and articles in range matching one."""
     topics = common.topic_sets(spark, data_dir)
     hits = (
-        _topic_matches(spark, data_dir, _index(spark, data_dir))
+        _topic_matches(spark, data_dir, collection_index(spark, data_dir, index_path))
         .select(*TOPIC_KEYS, "id")
         .distinct()
         .groupBy(*TOPIC_KEYS)
@@ -196,9 +205,9 @@ FROM topic_sets t
 """
 
 
-def topic_section_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_section_mix(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
     """For every saved topic, its matching articles per section."""
-    matched = _topic_matches(spark, data_dir, _index(spark, data_dir)).select(*TOPIC_KEYS, "id").distinct()
+    matched = _topic_matches(spark, data_dir, collection_index(spark, data_dir, index_path)).select(*TOPIC_KEYS, "id").distinct()
     sections = common.stored_articles(spark, data_dir).select("id", "section")
     return matched.join(sections, "id").groupBy(*TOPIC_KEYS, "section").agg(F.count(F.lit(1)).alias("n_hits"))
 
@@ -210,8 +219,8 @@ FROM matches m JOIN stored_articles a USING (id) GROUP BY ALL
 """
 
 
-def _assignments(spark, data_dir) -> DataFrame:
-    scores = _topic_scores(spark, data_dir)
+def _assignments(spark, data_dir, index_path=None) -> DataFrame:
+    scores = _topic_scores(spark, data_dir, index_path)
     best = scores.groupBy("set_id", "id").agg(
         F.max(
             F.struct(
@@ -231,9 +240,9 @@ def _assignments(spark, data_dir) -> DataFrame:
     )
 
 
-def assign_articles_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_articles_to_topics(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
     """Each scored article's best topic within each saved run."""
-    return _assignments(spark, data_dir).select("set_id", "id", "topic", "score")
+    return _assignments(spark, data_dir, index_path).select("set_id", "id", "topic", "score")
 
 
 _ASSIGN_CTE = f"""{_SCORES_CTE},
@@ -249,10 +258,10 @@ SELECT set_id, id, topic, score FROM assigned
 """
 
 
-def topic_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_daily_volume(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
     """Daily number of articles assigned to each saved topic."""
     return (
-        _assignments(spark, data_dir)
+        _assignments(spark, data_dir, index_path)
         .groupBy("set_id", "topic", F.col("published_date").alias("day"))
         .agg(F.count(F.lit(1)).alias("n_articles"))
     )
@@ -282,10 +291,10 @@ def topic_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def topic_word_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_word_coverage(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
     """For every word of every saved topic, window articles containing it."""
     topics = common.topic_sets(spark, data_dir)
-    index = _index(spark, data_dir)
+    index = collection_index(spark, data_dir, index_path)
     words = ops.topic_queries(topics).withColumnRenamed("term", "word").join(
         topics.select(*TOPIC_KEYS, "start_date", "end_date"), TOPIC_KEYS
     )
@@ -354,7 +363,7 @@ FROM tw JOIN n_win n USING (set_id, topic)
 """
 
 
-def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_coherence(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
     """UMass coherence of each saved topic over its modelling window.
 
     Word pairs are formed inside each row (a topic's short word list, or the
@@ -362,7 +371,7 @@ def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     articles to each other.
     """
     topics = common.topic_sets(spark, data_dir)
-    index = _index(spark, data_dir)
+    index = collection_index(spark, data_dir, index_path)
     ranked = ops.ranked_topic_words(topics).join(topics.select(*TOPIC_KEYS, "start_date", "end_date"), TOPIC_KEYS)
     in_window = (F.col("published_date") >= F.col("start_date")) & (F.col("published_date") < F.col("end_date"))
     matched = ranked.join(index.postings, ranked.word == index.postings.term).filter(in_window)

@@ -14,6 +14,7 @@ from trendlens.operators import search as search_ops
 from trendlens.operators import topics as ops
 from trendlens.operators.features import build_vocabulary, term_counts, tokenize_articles
 from trendlens.plans import common
+from trendlens.plans.search import collection_index
 
 _START, _END = common.DEFAULT_MODEL_START, common.DEFAULT_MODEL_END
 
@@ -55,8 +56,8 @@ def online_topic_fit(
     k: int = 10,
     n: int = 10,
     seed: int = ops.DEFAULT_SEED,
-    max_iter: int = 50,
-    subsampling_rate: float = 0.2,
+    max_iter: int = ops.ONLINE_ITERATIONS,
+    subsampling_rate: float = ops.ONLINE_SUBSAMPLING,
 ) -> DataFrame:
     """LDA by online variational Bayes over mini-batches, for long windows.
 
@@ -233,6 +234,7 @@ def find_trends(
     n_articles: int = 5,
     end_inclusive: bool = True,
     seed: int = ops.DEFAULT_SEED,
+    index_path: str | None = None,
 ) -> DataFrame:
     """The trend job: topics of a date range and the articles most related to
     each.
@@ -247,7 +249,7 @@ def find_trends(
     _, fit = _fit_window(spark, data_dir, s, e, k, seed=seed)
     words = ops.top_topic_terms(fit, n_words).cache()
     stored = common.stored_articles(spark, data_dir)
-    index = search_ops.build_index(stored)
+    index = collection_index(spark, data_dir, index_path)
     last = e if end_inclusive else e - dt.timedelta(days=1)
     matches = search_ops.match_postings(index, words.select("topic", "term").distinct(), ["topic"]).filter(
         F.col("published_date").between(F.lit(s), F.lit(last))

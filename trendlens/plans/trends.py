@@ -113,7 +113,8 @@ def approx_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_body_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of cleaned body length per
     section key."""
-    cleaned = art_ops.with_cleaned_fields(common.raw_articles(spark, data_dir)).filter(art_ops.has_body())
+    raw = common.raw_articles(spark, data_dir).filter(art_ops.body_survives_cleaning())
+    cleaned = art_ops.with_cleaned_fields(raw)
     return ops.approx_length_quantiles(
         cleaned.select("section_id", F.length("clean_body").alias("len")), "section_id", "len"
     )
