@@ -29,7 +29,19 @@ def valid_versions(raw: DataFrame) -> DataFrame:
 
     ``published_date`` becomes midnight UTC of the parsed date.
     """
-    v = with_validity(raw).filter(F.col("reason").isNull())
+    return versions_of(with_validity(raw))
+
+
+# Columns of ``with_validity`` output that ingesting needs.
+CHECKED_COLUMNS = [
+    "id", "row_index", "source_file", "ingested_at", "web_publication_date", "reason",
+    "published_date", "title", "clean_body", "url", "section",
+]
+
+
+def versions_of(checked: DataFrame) -> DataFrame:
+    """Valid rows of ``with_validity`` output as cleaned, versioned articles."""
+    v = checked.filter(F.col("reason").isNull())
     return v.select(
         "id",
         midnight_utc("published_date").alias("published_date"),

@@ -33,7 +33,12 @@ def with_validity(raw: DataFrame) -> DataFrame:
 
 def quarantine_rows(raw: DataFrame) -> DataFrame:
     """Every landed row that cannot enter the collection, with its reason."""
-    return with_validity(raw).filter(F.col("reason").isNotNull()).select(
+    return quarantined(with_validity(raw))
+
+
+def quarantined(checked: DataFrame) -> DataFrame:
+    """The failing rows of ``with_validity`` output, as quarantine records."""
+    return checked.filter(F.col("reason").isNotNull()).select(
         "row_index",
         "source_file",
         "ingested_at",

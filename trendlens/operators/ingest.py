@@ -24,15 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlens.operators.collection import (
+    CHECKED_COLUMNS,
     COLLECTION_COLUMNS,
     VERSION_COLUMNS,
     read_collection,
     upsert,
-    valid_versions,
+    versions_of,
     winning_versions,
     write_collection,
 )
-from trendlens.operators.feed import quarantine_rows
+from trendlens.operators.feed import quarantined, with_validity
 from trendlens.sources.tables import STORED_ARTICLES_SCHEMA
 
 COMMIT_SCHEMA = T.StructType(
@@ -100,6 +101,7 @@ class LandingIngest:
         yet (``None`` starts empty). ``files_per_batch`` bounds a batch;
         ``max_batches`` stops early (a later run resumes).
         """
+        fresh = self.last_commit() is None
         pending = self.pending_files(raw)
         if not pending:
             return 0
@@ -108,10 +110,14 @@ class LandingIngest:
         if max_batches is not None:
             batches = batches[:max_batches]
         for files in batches:
-            self._run_batch(raw, base, files)
+            self._run_batch(raw, base, files, everything=fresh and len(files) == len(pending))
         return len(batches)
 
-    def _run_batch(self, raw: DataFrame, base: DataFrame | None, files: list[str]) -> None:
+    def _run_batch(self, raw: DataFrame, base: DataFrame | None, files: list[str], everything: bool) -> None:
+        if everything:
+            # Nothing committed and every file in one batch: no file filter.
+            self.apply_batch(raw, base)
+            return
         files_df = self.spark.createDataFrame([(f,) for f in files], "source_file string")
         self.apply_batch(raw.join(F.broadcast(files_df), "source_file", "left_semi"), base)
 
@@ -133,15 +139,16 @@ class LandingIngest:
             current = base.select(*COLLECTION_COLUMNS)
         else:
             current = spark.createDataFrame([], STORED_ARTICLES_SCHEMA)
-        rows = rows.persist()
+        # Validate and clean once; quarantine, merge and commit all read it.
+        checked = with_validity(rows).select(*CHECKED_COLUMNS).persist()
         tag = f"{batch_id:08d}-{uuid.uuid4().hex[:8]}"
         snapshot = f"{self.root}/snapshots/{tag}"
         quarantine = f"{self.root}/quarantine/{tag}"
-        quarantine_rows(rows).write.mode("overwrite").parquet(quarantine)
-        merged = upsert(current, winning_versions(valid_versions(rows)))
+        quarantined(checked).write.mode("overwrite").parquet(quarantine)
+        merged = upsert(current, winning_versions(versions_of(checked)))
         write_collection(merged, snapshot)
         commit = (
-            rows.groupBy("source_file")
+            checked.groupBy("source_file")
             .agg(F.max("ingested_at").alias("ingested_at"))
             .select(
                 F.lit(batch_id).cast("long").alias("batch_id"),
@@ -152,7 +159,7 @@ class LandingIngest:
             )
         )
         commit.coalesce(1).write.mode("append").parquet(self.commits_path)
-        rows.unpersist()
+        checked.unpersist()
         return True
 
 
