@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trendlens.functions.dates import utc_date
 from trendlens.functions.text import format_weight
 from trendlens.operators import search as ops
 from trendlens.operators.features import tokenize_articles
@@ -298,14 +299,17 @@ def topic_word_coverage(spark: SparkSession, data_dir: str, index_path: str | No
     words = ops.topic_queries(topics).withColumnRenamed("term", "word").join(
         topics.select(*TOPIC_KEYS, "start_date", "end_date"), TOPIC_KEYS
     )
-    daily = ops.daily_term_doc_freq(index.postings)
+    # Only the postings of topic words are aggregated: the semi join against
+    # the (small) word list runs before the per-day counting.
+    wanted = words.select(F.col("word").alias("term")).distinct()
+    daily = ops.daily_term_doc_freq(index.postings.join(wanted, "term", "left_semi"))
     in_window = (F.col("day") >= F.col("start_date")) & (F.col("day") < F.col("end_date"))
     df = (
         words.join(daily, (words.word == daily.term) & in_window, "left")
         .groupBy(*TOPIC_KEYS, "word", "start_date", "end_date")
         .agg(F.coalesce(F.sum("n_docs"), F.lit(0)).cast("long").alias("doc_freq"))
     )
-    n_window = _window_sizes(index, topics)
+    n_window = _window_sizes(common.stored_articles(spark, data_dir), topics)
     return df.join(n_window, ["start_date", "end_date"]).select(
         *TOPIC_KEYS,
         "word",
@@ -315,13 +319,12 @@ def topic_word_coverage(spark: SparkSession, data_dir: str, index_path: str | No
     )
 
 
-def _window_sizes(index: SearchIndex, topics: DataFrame) -> DataFrame:
-    """``(start_date, end_date, n_window)``: indexed articles per saved range."""
+def _window_sizes(stored: DataFrame, topics: DataFrame) -> DataFrame:
+    """``(start_date, end_date, n_window)``: dated articles with a body per
+    saved range, counted per day first so the range join sees days only."""
     days = (
-        index.postings.select("id", F.col("published_date").alias("day"))
-        .filter(F.col("day").isNotNull())
-        .distinct()
-        .groupBy("day")
+        stored.filter(F.col("body_text").isNotNull() & F.col("published_date").isNotNull())
+        .groupBy(utc_date("published_date").alias("day"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     windows = topics.select("start_date", "end_date").distinct()
