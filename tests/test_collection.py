@@ -57,14 +57,27 @@ def test_quarantine_lists_every_invalid_row(spark, sf001):
 def test_collection_is_written_by_month(spark, sf001):
     root = os.path.join(scratch(), "rebuild")
     collection.rebuild_collection(spark, sf001, root=root)
-    snap = LandingIngest(spark, root).last_commit()[1]
-    months = [p for p in os.listdir(snap) if p.startswith("pub_month=")]
-    assert len(months) > 10
-    pruned = spark.read.parquet(snap).filter(F.col("pub_month") == dt.date(2018, 5, 1))
+    paths = LandingIngest(spark, root).month_paths()
+    assert len(paths) > 10
+    assert all(p.rsplit("/", 1)[1] == f"pub_month={m.isoformat()}" for m, p in paths.items() if m is not None)
+    folder = paths[dt.date(2018, 5, 1)].rsplit("/", 1)[0]
+    pruned = spark.read.parquet(folder).filter(F.col("pub_month") == dt.date(2018, 5, 1))
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "pub_month" in plan
 
 
+def test_batches_rewrite_only_the_months_they_touch(spark, sf001):
+    raw = common.raw_articles(spark, sf001)
+    stored = common.stored_articles(spark, sf001)
+    ingest = LandingIngest(spark, os.path.join(scratch(), "ingest"))
+    ingest.run(raw, stored, files_per_batch=20, max_batches=1)
+    after_first = ingest.month_paths()
+    ingest.run(raw, stored, files_per_batch=20, max_batches=1)
+    after_second = ingest.month_paths()
+    changed = {m for m in after_second if after_first.get(m) != after_second[m]}
+    assert 0 < len(changed) < len(after_second) / 2
+
+
 def test_load_twice_gives_the_same_table(spark, sf001):
     once = collection.load_collection(spark, sf001, dest=os.path.join(scratch(), "c1"))
     assert once.count() == once.select("id").distinct().count()
@@ -105,6 +118,10 @@ def test_extract_writes_one_csv_file(spark, sf001):
 
 
 def test_refresh_matches_a_full_rebuild_of_the_index(spark, sf001):
-    got = collection.refresh_search_index(spark, sf001, root=os.path.join(scratch(), "refresh"))
+    from trendlens.plans import search
+
+    built = os.path.join(scratch(), "index")
+    search.build_search_index(spark, sf001, dest=built)
+    got = collection.refresh_search_index(spark, sf001, dest=os.path.join(scratch(), "refreshed"), index_path=built)
     want = duck(sf001).execute(collection.REFRESH_SEARCH_INDEX_SQL).fetchall()
-    assert got.count() == len(want)
+    assert normalise(got.collect()) == normalise(want)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.text import remove_stop_words, tokenize
+from trendlens.operators.layout import spread
 
 # Largest vocabulary kept, as in MLlib's CountVectorizer default.
 MAX_VOCABULARY = 262_144
@@ -25,7 +26,7 @@ def tokenize_articles(articles: DataFrame, stop_words: Iterable[str]) -> DataFra
 
     A null body gives null for both lists.
     """
-    return articles.select(
+    return spread(articles).select(
         "id",
         tokenize("body_text").alias("words"),
     ).withColumn("filtered_words", remove_stop_words("words", stop_words))

@@ -1,51 +1,88 @@
 """Incremental, restartable ingest of landed export files into a collection.
 
-State lives in one folder:
+The collection is kept by publication month. State lives in one folder:
 
-    <root>/snapshots/<batch>-<uuid>/   the collection after a batch, by month
-    <root>/quarantine/<batch>-<uuid>/  invalid rows of that batch, with reason
-    <root>/_commits/                   one row per committed landing file
+    <root>/months/<batch>-<tag>/pub_month=<m>/   month folders written by a batch
+    <root>/quarantine/<batch>-<tag>/              invalid rows of a batch, with reason
+    <root>/_manifest/                             (batch, tag, month, folder) rows
+    <root>/_commits/                              (batch, tag, landing file) rows
 
 A batch takes the next landing files in ``ingested_at`` order, validates and
-cleans their rows, merges the winning versions into the previous snapshot
-and writes a new snapshot and quarantine folder. Appending the batch's rows
-to ``_commits`` is the commit: readers and restarts only ever see committed
-snapshots, so a stop at any point loses nothing and repeats nothing, and the
-old collection stays readable until the new one is complete. Each batch
-reads the previous snapshot from storage, which also cuts the lineage.
+cleans their rows once, and finds the months it touches: the months of its
+winning versions and the current months of the ids it replaces. Only those
+months are read, merged and written again, so the cost of a batch follows
+the months it changes, not the size of the collection. Every other month
+keeps pointing at the folder an earlier batch wrote.
+
+Appending the batch's rows to ``_commits`` is the commit. Readers and
+restarts only follow manifest rows of committed (batch, tag) pairs, so a
+stop at any point loses nothing and repeats nothing, and the old collection
+stays readable until the new months are complete. A batch reads its input
+months from storage, which also cuts the lineage.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trendlens.functions.dates import month_start, utc_date
 from trendlens.operators.collection import (
     CHECKED_COLUMNS,
     COLLECTION_COLUMNS,
+    PARTITION_COLUMN,
     VERSION_COLUMNS,
-    read_collection,
     upsert,
     versions_of,
     winning_versions,
     write_collection,
 )
 from trendlens.operators.feed import quarantined, with_validity
-from trendlens.sources.tables import STORED_ARTICLES_SCHEMA
 
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
+        T.StructField("tag", T.StringType()),
         T.StructField("source_file", T.StringType()),
         T.StructField("ingested_at", T.TimestampType()),
-        T.StructField("snapshot", T.StringType()),
         T.StructField("quarantine", T.StringType()),
     ]
 )
 
+MANIFEST_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("tag", T.StringType()),
+        T.StructField(PARTITION_COLUMN, T.DateType()),
+        T.StructField("path", T.StringType()),
+    ]
+)
+
+VERSIONED_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("published_date", T.TimestampType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("body_text", T.StringType()),
+        T.StructField("url", T.StringType()),
+        T.StructField("section", T.StringType()),
+        T.StructField("_ingested_at", T.TimestampType()),
+        T.StructField("_row_index", T.LongType()),
+    ]
+)
+
+# Batch id of the import of a starting collection.
+BASE_BATCH = -1
+_NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _month_of(c: str = "published_date"):
+    return month_start(utc_date(c))
+
 
 class LandingIngest:
     """Ingest state of one collection rooted at ``root``."""
@@ -54,38 +91,63 @@ class LandingIngest:
         self.spark = spark
         self.root = root.rstrip("/")
         self.commits_path = f"{self.root}/_commits"
+        self.manifest_path = f"{self.root}/_manifest"
 
     # -- reading state -------------------------------------------------
-    def commits(self) -> DataFrame:
+    def _read(self, path: str, schema: T.StructType) -> DataFrame:
         try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except Exception as exc:  # no commit yet
+            return self.spark.read.schema(schema).parquet(path)
+        except Exception as exc:  # nothing written yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], COMMIT_SCHEMA)
+                return self.spark.createDataFrame([], schema)
             raise
 
-    def last_commit(self):
-        """``(batch_id, snapshot)`` of the latest commit, or ``None``."""
-        row = self.commits().groupBy("batch_id", "snapshot").count().orderBy(F.desc("batch_id")).first()
-        return (row.batch_id, row.snapshot) if row else None
+    def commits(self) -> DataFrame:
+        return self._read(self.commits_path, COMMIT_SCHEMA)
 
-    def collection(self, with_versions: bool = False) -> DataFrame | None:
-        last = self.last_commit()
-        if last is None:
-            return None
-        return read_collection(self.spark, last[1], with_versions)
+    def last_batch(self) -> int | None:
+        """Id of the latest committed batch, or ``None``."""
+        row = self.commits().agg(F.max("batch_id").alias("b")).first()
+        return row.b if row else None
+
+    def month_paths(self, months: list | None = None) -> dict:
+        """``{month: folder}`` of the committed collection (bounded by months).
+
+        ``months`` restricts the answer to those months.
+        """
+        committed = self.commits().select("batch_id", "tag").distinct()
+        manifest = self._read(self.manifest_path, MANIFEST_SCHEMA).join(committed, ["batch_id", "tag"])
+        latest = manifest.groupBy(PARTITION_COLUMN).agg(F.max(F.struct("batch_id", "path")).alias("v"))
+        out = {r[PARTITION_COLUMN]: r.v.path for r in latest.collect()}
+        if months is not None:
+            wanted = set(months)
+            out = {m: p for m, p in out.items() if m in wanted}
+        return {m: p for m, p in out.items() if p is not None}
 
-    def quarantine(self) -> DataFrame:
-        paths = [r.quarantine for r in self.commits().select("quarantine").distinct().collect()]
+    def _read_months(self, paths: list[str], with_versions: bool) -> DataFrame:
         if not paths:
+            df = self.spark.createDataFrame([], VERSIONED_SCHEMA)
+        else:
+            df = self.spark.read.schema(VERSIONED_SCHEMA).parquet(*paths)
+        cols = COLLECTION_COLUMNS + (VERSION_COLUMNS if with_versions else [])
+        return df.select(*cols)
+
+    def collection(self, with_versions: bool = False) -> DataFrame | None:
+        """The committed collection, or ``None`` before the first commit."""
+        if self.last_batch() is None:
             return None
-        return self.spark.read.parquet(*paths)
+        return self._read_months(sorted(self.month_paths().values()), with_versions)
+
+    def quarantine(self) -> DataFrame | None:
+        paths = [r.quarantine for r in self.commits().select("quarantine").distinct().collect() if r.quarantine]
+        return self.spark.read.parquet(*paths) if paths else None
 
     # -- running -------------------------------------------------------
     def pending_files(self, raw: DataFrame) -> list[str]:
         """Uncommitted landing files in landing order (file metadata only)."""
         files = raw.groupBy("source_file").agg(F.max("ingested_at").alias("ingested_at"))
-        pending = files.join(self.commits().select("source_file"), "source_file", "left_anti")
+        done = self.commits().filter(F.col("source_file").isNotNull()).select("source_file")
+        pending = files.join(done, "source_file", "left_anti")
         return [r.source_file for r in pending.orderBy("ingested_at", "source_file").collect()]
 
     def run(
@@ -101,7 +163,8 @@ class LandingIngest:
         yet (``None`` starts empty). ``files_per_batch`` bounds a batch;
         ``max_batches`` stops early (a later run resumes).
         """
-        fresh = self.last_commit() is None
+        self.start(base)
+        fresh = self.last_batch() in (None, BASE_BATCH)
         pending = self.pending_files(raw)
         if not pending:
             return 0
@@ -110,16 +173,26 @@ class LandingIngest:
         if max_batches is not None:
             batches = batches[:max_batches]
         for files in batches:
-            self._run_batch(raw, base, files, everything=fresh and len(files) == len(pending))
+            if fresh and len(files) == len(pending):
+                # Nothing committed yet and every file in one batch: no filter.
+                self.apply_batch(raw)
+            else:
+                files_df = self.spark.createDataFrame([(f,) for f in files], "source_file string")
+                self.apply_batch(raw.join(F.broadcast(files_df), "source_file", "left_semi"))
         return len(batches)
 
-    def _run_batch(self, raw: DataFrame, base: DataFrame | None, files: list[str], everything: bool) -> None:
-        if everything:
-            # Nothing committed and every file in one batch: no file filter.
-            self.apply_batch(raw, base)
+    def start(self, base: DataFrame | None) -> None:
+        """Import ``base`` as the starting collection if nothing is committed."""
+        if self.last_batch() is not None:
             return
-        files_df = self.spark.createDataFrame([(f,) for f in files], "source_file string")
-        self.apply_batch(raw.join(F.broadcast(files_df), "source_file", "left_semi"), base)
+        tag = uuid.uuid4().hex[:8]
+        if base is not None:
+            folder = f"{self.root}/months/base-{tag}"
+            write_collection(base.select(*COLLECTION_COLUMNS), folder, keep_versions=False)
+            months = [r[0] for r in self.spark.read.parquet(folder).select(PARTITION_COLUMN).distinct().collect()]
+            self._append_manifest(BASE_BATCH, tag, {m: self._month_folder(folder, m) for m in months})
+        self._append_commit(self.spark.createDataFrame([(None, None)], "source_file string, ingested_at timestamp"),
+                            BASE_BATCH, tag, None)
 
     def apply_batch(self, rows: DataFrame, base: DataFrame | None = None, batch_id: int | None = None) -> bool:
         """Merge landed ``rows`` into the collection as one committed batch.
@@ -127,43 +200,67 @@ class LandingIngest:
         ``batch_id`` defaults to the next id; a batch id already committed
         (a replay after a restart) is skipped. Returns whether it committed.
         """
-        spark = self.spark
-        last = self.last_commit()
+        self.start(base)
+        last = self.last_batch()
         if batch_id is None:
-            batch_id = 0 if last is None else last[0] + 1
-        elif last is not None and batch_id <= last[0]:
+            batch_id = max(last, BASE_BATCH) + 1
+        elif batch_id <= last:
             return False
-        if last is not None:
-            current = read_collection(spark, last[1], with_versions=True)
-        elif base is not None:
-            current = base.select(*COLLECTION_COLUMNS)
-        else:
-            current = spark.createDataFrame([], STORED_ARTICLES_SCHEMA)
+        tag = uuid.uuid4().hex[:8]
         # Validate and clean once; quarantine, merge and commit all read it.
         checked = with_validity(rows).select(*CHECKED_COLUMNS).persist()
-        tag = f"{batch_id:08d}-{uuid.uuid4().hex[:8]}"
-        snapshot = f"{self.root}/snapshots/{tag}"
-        quarantine = f"{self.root}/quarantine/{tag}"
+        winners = winning_versions(versions_of(checked)).persist()
+        quarantine = f"{self.root}/quarantine/{batch_id:08d}-{tag}"
         quarantined(checked).write.mode("overwrite").parquet(quarantine)
-        merged = upsert(current, winning_versions(versions_of(checked)))
-        write_collection(merged, snapshot)
-        commit = (
-            checked.groupBy("source_file")
-            .agg(F.max("ingested_at").alias("ingested_at"))
-            .select(
-                F.lit(batch_id).cast("long").alias("batch_id"),
-                "source_file",
-                "ingested_at",
-                F.lit(snapshot).alias("snapshot"),
-                F.lit(quarantine).alias("quarantine"),
-            )
+
+        # Months touched: those of the winners and the current months of the
+        # ids they may replace (an id scan of the collection, no bodies).
+        current_paths = self.month_paths()
+        current_ids = self._read_months(sorted(current_paths.values()), False).select("id", "published_date")
+        old_months = current_ids.join(winners.select("id"), "id", "left_semi").select(
+            _month_of().alias("m")
         )
-        commit.coalesce(1).write.mode("append").parquet(self.commits_path)
+        new_months = winners.select(_month_of().alias("m"))
+        affected = [r.m for r in old_months.union(new_months).distinct().collect()]
+        if affected:
+            before = self._read_months(sorted({p for m, p in current_paths.items() if m in set(affected)}), True)
+            merged = upsert(before, winners)
+            folder = f"{self.root}/months/{batch_id:08d}-{tag}"
+            write_collection(merged, folder)
+            written = {r[0] for r in self.spark.read.parquet(folder).select(PARTITION_COLUMN).distinct().collect()}
+            self._append_manifest(
+                batch_id, tag, {m: (self._month_folder(folder, m) if m in written else None) for m in affected}
+            )
+        files = checked.groupBy("source_file").agg(F.max("ingested_at").alias("ingested_at"))
+        self._append_commit(files, batch_id, tag, quarantine)
+        winners.unpersist()
         checked.unpersist()
         return True
 
+    # -- writing state -------------------------------------------------
+    @staticmethod
+    def _month_folder(folder: str, month: dt.date | None) -> str:
+        value = month.isoformat() if month is not None else _NULL_MONTH
+        return f"{folder}/{PARTITION_COLUMN}={value}"
+
+    def _append_manifest(self, batch_id: int, tag: str, paths: dict) -> None:
+        rows = [(batch_id, tag, m, p) for m, p in paths.items()]
+        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1).write.mode("append").parquet(self.manifest_path)
+
+    def _append_commit(self, files: DataFrame, batch_id: int, tag: str, quarantine: str | None) -> None:
+        commit = files.select(
+            F.lit(batch_id).cast("long").alias("batch_id"),
+            F.lit(tag).alias("tag"),
+            "source_file",
+            "ingested_at",
+            F.lit(quarantine).cast("string").alias("quarantine"),
+        )
+        # An empty batch still records its id, so a replay is recognised.
+        marker = self.spark.createDataFrame([(batch_id, tag, None, None, quarantine)], COMMIT_SCHEMA)
+        commit.unionByName(marker).coalesce(1).write.mode("append").parquet(self.commits_path)
+
 
-def final_collection(ingest: LandingIngest) -> DataFrame:
+def final_collection(ingest: LandingIngest) -> DataFrame | None:
     """The committed collection without version columns."""
     df = ingest.collection()
     return df.select(*COLLECTION_COLUMNS) if df is not None else None

@@ -1,0 +1,23 @@
+"""Input layout helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over at least the cluster's parallelism before CPU-heavy
+    text work (regex cleaning, tokenizing).
+
+    A small table stored as a single Parquet row group arrives as one or two
+    partitions, which would leave all but one core idle. Inputs that already
+    have enough partitions, which is every large input, are returned as they
+    are, so no shuffle is added where the data is big. Streaming inputs are
+    left alone.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.dates import utc_date
 from trendlens.functions.text import tokenize
+from trendlens.operators.layout import spread
 
 K1 = 1.2
 B = 0.75
@@ -40,7 +41,7 @@ class SearchIndex:
 def index_tokens(stored: DataFrame) -> DataFrame:
     """Indexed articles: non-null bodies, tokens, length and UTC date."""
     return (
-        stored.filter(F.col("body_text").isNotNull())
+        spread(stored.filter(F.col("body_text").isNotNull()))
         .select("id", utc_date("published_date").alias("published_date"), tokenize("body_text").alias("tokens"))
         .withColumn("doc_len", F.size("tokens").cast("long"))
     )
