@@ -1,7 +1,6 @@
 """Sketch-based estimates against exact answers."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import duck
 from trendlens.plans import feed, trends

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlens.functions.dates import parse_window, utc_date, utc_day_start
+from trendlens.functions.dates import parse_bound, parse_window, utc_date, utc_day_start
 from trendlens.operators.layout import spread
 from trendlens.functions.text import (
     CLEAN_PATTERN,
@@ -120,15 +120,13 @@ def stored_in_window(stored: DataFrame, start, end, end_inclusive: bool = False)
     date condition and, unlike a derived date, reaches the Parquet scan as a
     pushed filter.
     """
-    s, e = parse_window(start, end) if not end_inclusive else _closed(start, end)
+    s, e = _closed(start, end) if end_inclusive else parse_window(start, end)
     upper = e + dt.timedelta(days=1) if end_inclusive else e
     ts = F.col("published_date")
     return stored.filter((ts >= F.lit(utc_day_start(s))) & (ts < F.lit(utc_day_start(upper))))
 
 
-def _closed(start, end):
-    from trendlens.functions.dates import parse_bound
-
+def _closed(start, end) -> tuple[dt.date, dt.date]:
     s, e = parse_bound(start), parse_bound(end)
     if e < s:
         raise ValueError(f"window start {s} must not be after its end {e}")

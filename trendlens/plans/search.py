@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from trendlens.functions.dates import utc_date
 from trendlens.functions.text import format_weight
 from trendlens.operators import search as ops
-from trendlens.operators.features import tokenize_articles
 from trendlens.operators.search import SearchIndex
 from trendlens.plans import common
 from trendlens.plans.features import window_tfidf
-from trendlens.plans.sql_fragments import BM25_EXPR, CONFORMED_CTE, INDEX_CTE, STOP_CTE
+from trendlens.plans.sql_fragments import BM25_EXPR, CONFORMED_CTE, INDEX_CTE
 from trendlens.session import new_work_dir
 
 TOPIC_KEYS = ["set_id", "topic"]
