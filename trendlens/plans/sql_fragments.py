@@ -1,4 +1,4 @@
-"""SQL fragments shared by the SQL definition of the jobs.
+"""SQL fragments shared by the SQL definitions of the jobs.
 
 They restate the cleaning, date and token rules in plain SQL over views
 named like the tables, so each job's definition can be checked by another
