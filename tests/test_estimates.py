@@ -28,9 +28,11 @@ def test_distinct_articles_within_five_percent(spark, sf001):
         assert abs(r.distinct_ids - distinct) <= 0.05 * max(distinct, 1)
 
 
-def test_frequent_terms_bounds(spark, sf001):
-    exact = {(r.month, r.term): r for r in trends.term_trends(spark, sf001).collect()}
-    got = {(r.month, r.term): r for r in trends.approx_term_frequencies(spark, sf001).collect()}
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_frequent_terms_bounds(spark, request, folder):
+    d = request.getfixturevalue(folder)
+    exact = {(r.month, r.term): r for r in trends.term_trends(spark, d).collect()}
+    got = {(r.month, r.term): r for r in trends.approx_term_frequencies(spark, d).collect()}
     for key, r in exact.items():
         if r.share >= 0.05:
             assert key in got

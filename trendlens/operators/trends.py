@@ -120,23 +120,23 @@ def approx_term_frequencies(
     (``approx_top_k``), merged across tasks; terms whose estimated share
     reaches ``min_share`` are listed with their estimates.
     """
-    pairs = tokens.filter(F.col("filtered_words").isNotNull()).select(
-        F.trunc("published_date", "month").alias("month"), F.array_distinct("filtered_words").alias("terms")
-    )
-    docs = pairs.groupBy("month").agg(F.count(F.lit(1)).alias("n_docs"))
-    sketch = (
-        pairs.select("month", F.explode("terms").alias("term"))
-        .groupBy("month")
-        .agg(F.expr(f"approx_top_k(term, {int(top)}, {int(sketch_items)})").alias("top"))
-    )
-    items = sketch.select("month", F.explode("top").alias("it")).select(
-        "month", F.col("it.item").alias("term"), F.col("it.count").cast("double").alias("est_doc_freq")
-    )
-    return (
-        items.join(docs, "month")
-        .filter(F.col("est_doc_freq") >= F.lit(min_share) * F.col("n_docs"))
-        .select("month", "term", "n_docs", "est_doc_freq")
-    )
+    # One pass: each article contributes its distinct terms (or one empty
+    # row when its list is empty), so the article count and the sketch come
+    # from the same aggregation.
+    rows = tokens.filter(F.col("filtered_words").isNotNull()).select(
+        F.trunc("published_date", "month").alias("month"),
+        F.posexplode_outer(F.array_distinct("filtered_words")).alias("pos", "term"),
+    )
+    sketch = rows.groupBy("month").agg(
+        F.count_if(F.coalesce(F.col("pos") == 0, F.lit(True))).alias("n_docs"),
+        F.expr(f"approx_top_k(term, {int(top)}, {int(sketch_items)})").alias("top"),
+    )
+    items = sketch.select("month", "n_docs", F.explode("top").alias("it")).select(
+        "month", F.col("it.item").alias("term"), "n_docs", F.col("it.count").cast("double").alias("est_doc_freq")
+    )
+    return items.filter(
+        F.col("term").isNotNull() & (F.col("est_doc_freq") >= F.lit(min_share) * F.col("n_docs"))
+    ).select("month", "term", "n_docs", "est_doc_freq")
 
 
 def approx_length_quantiles(
