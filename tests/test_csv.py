@@ -56,3 +56,4 @@ def test_landed_rows_round_trip_through_export_csv(spark):
     assert back["a"].body_text == "body, with comma\nand newline"
     assert back["b"].body_text is None and back["b"].web_title is None
     assert back["c"].body_text == "  "
+    assert back["c"].web_title == "" and back["c"].web_publication_date == ""

@@ -121,6 +121,11 @@ def read_raw_export_csv(
         .option("multiLine", multi_line)
         .option("escape", escape)
         .option("mode", "PERMISSIVE")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        # An unquoted empty field is null, a quoted "" an empty string.
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .csv(path)
     )
     landed = [F.col(f"`{export}`").alias(name) for export, name in RAW_COLUMNS]
@@ -142,5 +147,7 @@ def write_raw_export_csv(raw: DataFrame, dest: str) -> None:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", "")
+        .option("emptyValue", '""')
         .csv(dest)
     )
