@@ -1,0 +1,165 @@
+"""Many topic models at once: MAP-EM LDA for every group in one Spark job.
+
+Fitting one model per month or per section with MLlib means one fit per
+group, driven one after another from the driver. Here every group's model
+is fitted together: the data is the long-form TF-IDF ``(group, id, term, x)``
+and each EM iteration is two joins and two aggregations over it, keyed by
+group, so all groups advance in the same stages and a large group is spread
+over many tasks like any other key.
+
+The update is the MAP expectation-maximisation of Asuncion et al., "On
+Smoothing and Inference for Topic Models" (UAI 2009), the recurrence MLlib's
+EM optimizer runs, with document prior ``alpha`` and word prior ``eta``:
+
+    gamma(w, j, t) ~ (N_wt + eta - 1) (N_jt + alpha - 1) / (N_t + W (eta - 1))
+    N_wt = sum_j x gamma,  N_jt = sum_w x gamma,  N_t = sum_w N_wt
+
+with ``W`` the group's vocabulary size. A topic's weight for a term is
+``N_wt / N_t``. Topic columns are plain double columns (``k`` is small), so
+every step stays in whole-stage code generation. Each iteration writes its
+two count tables (sized by vocabulary and documents, not by tokens) to a
+fresh folder under the shared checkpoint folder and reads them back, which
+keeps every iteration's plan the same size.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from trendlens.operators.topics import DEFAULT_ITERATIONS, DEFAULT_SEED
+from trendlens.session import new_work_dir
+
+
+def _t(name: str, t: int) -> str:
+    return f"{name}_{t}"
+
+
+def _initial_gamma(k: int, seed: int) -> list:
+    """Pseudo-random, normalised start responsibilities per (group, id, term).
+
+    Hash-based, so they do not depend on partitioning or task order.
+    """
+    raw = [
+        (F.pmod(F.xxhash64("group", "id", "term", F.lit(seed), F.lit(t)), F.lit(1_000_003)) + F.lit(1)).cast("double")
+        for t in range(k)
+    ]
+    total = raw[0]
+    for r in raw[1:]:
+        total = total + r
+    return [(r / total).alias(_t("g", t)) for t, r in enumerate(raw)]
+
+
+def _counts(edges: DataFrame, keys: list[str], k: int, prefix: str) -> DataFrame:
+    return edges.groupBy(*keys).agg(*[F.sum(F.col("x") * F.col(_t("g", t))).alias(_t(prefix, t)) for t in range(k)])
+
+
+def _both_counts(gamma: DataFrame, k: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Term-topic and document-topic counts of one iteration, written once.
+
+    Both sums go to one table under the shared checkpoint folder (a ``kind``
+    column tells them apart) in a single job and are read back: the lineage
+    is cut, each iteration plans the same small query, and a lost executor
+    costs at most one iteration.
+    """
+    sums = [F.sum(F.col("x") * F.col(_t("g", t))).alias(_t("c", t)) for t in range(k)]
+    by_term = gamma.groupBy("group", F.col("term").alias("key")).agg(*sums).withColumn("kind", F.lit("w"))
+    by_doc = gamma.groupBy("group", F.col("id").alias("key")).agg(*sums).withColumn("kind", F.lit("j"))
+    by_term.unionByName(by_doc).write.mode("overwrite").partitionBy("kind").parquet(folder)
+    counts = gamma.sparkSession.read.parquet(folder)
+    n_wt = counts.filter(F.col("kind") == "w").select(
+        "group", F.col("key").alias("term"), *[F.col(_t("c", t)).alias(_t("w", t)) for t in range(k)]
+    )
+    n_jt = counts.filter(F.col("kind") == "j").select(
+        "group", F.col("key").alias("id"), *[F.col(_t("c", t)).alias(_t("j", t)) for t in range(k)]
+    )
+    return n_wt, n_jt
+
+
+def fit_grouped_lda(
+    features: DataFrame,
+    k: int,
+    max_iter: int = DEFAULT_ITERATIONS,
+    seed: int = DEFAULT_SEED,
+    alpha: float | None = None,
+    eta: float = 1.1,
+) -> DataFrame:
+    """Fit a k-topic model per group; returns ``(group, topic, term, weight)``.
+
+    ``features`` has ``group``, ``id``, ``term`` and a positive weight ``x``
+    (TF-IDF). Topics are numbered from 1. ``alpha`` defaults to
+    ``50 / k + 1`` and both priors must exceed 1, as MAP-EM requires.
+    """
+    if k < 2:
+        raise ValueError("a topic model needs k >= 2")
+    alpha = 50.0 / k + 1.0 if alpha is None else alpha
+    if alpha <= 1 or eta <= 1:
+        raise ValueError("MAP-EM needs document and word priors above 1")
+    work = new_work_dir(features.sparkSession, "grouped-lda")
+    edges = features.select("group", "id", "term", "x").filter(F.col("x") > 0).persist(StorageLevel.MEMORY_AND_DISK)
+    vocab = edges.groupBy("group").agg(F.count_distinct("term").alias("n_terms"))
+    gamma = edges.select("group", "id", "term", "x", *_initial_gamma(k, seed))
+    n_wt, n_jt = _both_counts(gamma, k, f"{work}/counts-0")
+    for it in range(1, max_iter + 1):
+        n_t = n_wt.groupBy("group").agg(*[F.sum(_t("w", t)).alias(_t("n", t)) for t in range(k)]).join(vocab, "group")
+        joined = edges.join(n_wt, ["group", "term"]).join(n_jt, ["group", "id"]).join(F.broadcast(n_t), "group")
+        unnorm = [
+            (F.col(_t("w", t)) + F.lit(eta - 1.0))
+            * (F.col(_t("j", t)) + F.lit(alpha - 1.0))
+            / (F.col(_t("n", t)) + F.col("n_terms") * F.lit(eta - 1.0))
+            for t in range(k)
+        ]
+        total = unnorm[0]
+        for u in unnorm[1:]:
+            total = total + u
+        gamma = joined.select("group", "id", "term", "x", *[(u / total).alias(_t("g", t)) for t, u in enumerate(unnorm)])
+        n_wt, n_jt = _both_counts(gamma, k, f"{work}/counts-{it}")
+    edges.unpersist()
+    n_t = n_wt.groupBy("group").agg(*[F.sum(_t("w", t)).alias(_t("n", t)) for t in range(k)])
+    weights = n_wt.join(F.broadcast(n_t), "group").select(
+        "group",
+        "term",
+        F.posexplode(F.array(*[F.col(_t("w", t)) / F.col(_t("n", t)) for t in range(k)])).alias("pos", "weight"),
+    )
+    return weights.select("group", (F.col("pos") + 1).cast("int").alias("topic"), "term", "weight")
+
+
+def top_terms(weights: DataFrame, n: int) -> DataFrame:
+    """``(group, topic, rank, term, weight)``: each topic's ``n`` heaviest terms."""
+    w = Window.partitionBy("group", "topic").orderBy(F.col("weight").desc(), F.col("term").asc())
+    return (
+        weights.withColumn("rank", F.row_number().over(w).cast("int"))
+        .filter(F.col("rank") <= n)
+        .select("group", "topic", "rank", "term", "weight")
+    )
+
+
+def grouped_tfidf(tokens: DataFrame, min_doc_freq: int = 2, max_vocabulary: int = 262_144) -> DataFrame:
+    """``(group, id, term, x)``: TF-IDF per group with each group's own
+    vocabulary and IDF.
+
+    ``tokens`` has ``group``, ``id`` and ``filtered_words``. A group's
+    vocabulary holds terms in at least ``min_doc_freq`` of its articles, the
+    ``max_vocabulary`` most frequent (ties by term); its IDF is
+    ``ln((N + 1) / (doc_freq + 1))`` with ``N`` the group's articles with a
+    token list. The per-group vocabulary cut is a partial top-k before the
+    shuffle.
+    """
+    counts = (
+        tokens.select("group", "id", F.explode("filtered_words").alias("term"))
+        .groupBy("group", "id", "term")
+        .agg(F.count(F.lit(1)).alias("tf"))
+    )
+    stats = (
+        counts.groupBy("group", "term")
+        .agg(F.sum("tf").alias("total_count"), F.count(F.lit(1)).alias("doc_freq"))
+        .filter(F.col("doc_freq") >= min_doc_freq)
+    )
+    order = Window.partitionBy("group").orderBy(F.col("total_count").desc(), F.col("term").asc())
+    vocab = stats.withColumn("r", F.row_number().over(order)).filter(F.col("r") <= max_vocabulary)
+    n_docs = tokens.groupBy("group").agg(F.count_if(F.col("filtered_words").isNotNull()).alias("n_docs"))
+    idf = vocab.join(n_docs, "group").select(
+        "group", "term", F.ln((F.col("n_docs") + F.lit(1)) / (F.col("doc_freq") + F.lit(1))).alias("idf")
+    )
+    return counts.join(idf, ["group", "term"]).select("group", "id", "term", (F.col("tf") * F.col("idf")).alias("x"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import parse_window
+from trendlens.operators import grouped_topics as grouped
 from trendlens.operators import search as search_ops
 from trendlens.operators import topics as ops
 from trendlens.operators.features import build_vocabulary, term_counts, tokenize_articles
@@ -18,8 +19,8 @@ from trendlens.plans.search import collection_index
 
 _START, _END = common.DEFAULT_MODEL_START, common.DEFAULT_MODEL_END
 
-# Independent fits (months, sections, topic counts) run as concurrent Spark
-# jobs from this many driver threads, so small fits share the cluster.
+# The fits of a topic-count sweep run as concurrent Spark jobs from this many
+# driver threads, so small fits share the cluster.
 PARALLEL_FITS = 4
 
 
@@ -115,32 +116,24 @@ def _union(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
     return out
 
 
-def _months(year: int) -> list[dt.date]:
-    return [dt.date(year, m, 1) for m in range(1, 13)]
-
-
-def _next_month(d: dt.date) -> dt.date:
-    return dt.date(d.year + (d.month == 12), d.month % 12 + 1, 1)
-
-
 def monthly_topic_trends(
     spark: SparkSession, data_dir: str, year: int = 2018, k: int = 5, n: int = 7, seed: int = ops.DEFAULT_SEED
 ) -> DataFrame:
-    """A topic fit for every month of ``year`` with its own vocabulary and IDF."""
-    words = common.stop_words(spark, data_dir)
-    year_articles = common.window_articles(spark, data_dir, dt.date(year, 1, 1), dt.date(year + 1, 1, 1))
-    year_tokens = tokenize_articles(year_articles, words).join(
-        year_articles.select("id", "published_date"), "id"
-    ).cache()
-
-    def fit_month(m: dt.date) -> DataFrame:
-        nm = _next_month(m)
-        toks = year_tokens.filter((F.col("published_date") >= F.lit(m)) & (F.col("published_date") < F.lit(nm)))
-        fit = ops.fit_lda(toks, k, seed=seed)
-        return ops.top_topic_terms(fit, n).select(F.lit(m).alias("month"), "topic", "rank", "term", "weight")
+    """A topic fit for every month of ``year`` with its own vocabulary and IDF.
 
-    empty = spark.createDataFrame([], "month date, topic int, rank int, term string, weight double")
-    return _union(_fit_groups(_months(year), fit_month), empty)
+    All months are fitted together as one grouped EM job (see
+    ``operators.grouped_topics``); months with an empty vocabulary have no
+    rows.
+    """
+    words = common.stop_words(spark, data_dir)
+    arts = common.window_articles(spark, data_dir, dt.date(year, 1, 1), dt.date(year + 1, 1, 1))
+    tokens = tokenize_articles(arts, words).join(
+        arts.select("id", F.trunc("published_date", "month").alias("group")), "id"
+    )
+    weights = grouped.fit_grouped_lda(grouped.grouped_tfidf(tokens), k, seed=seed)
+    return grouped.top_terms(weights, n).select(
+        F.col("group").alias("month"), "topic", "rank", "term", "weight"
+    )
 
 
 def section_topic_models(
@@ -152,18 +145,18 @@ def section_topic_models(
     n: int = 7,
     seed: int = ops.DEFAULT_SEED,
 ) -> DataFrame:
-    """A separate topic fit per non-null section over the window."""
+    """A separate topic fit per non-null section over the window.
+
+    All sections are fitted together as one grouped EM job, each with its own
+    vocabulary and IDF; a section whose vocabulary is empty has no rows.
+    """
     words = common.stop_words(spark, data_dir)
     arts = common.window_articles(spark, data_dir, start, end).filter(F.col("section").isNotNull())
-    tokens = tokenize_articles(arts, words).join(arts.select("id", "section"), "id").cache()
-    sections = [r.section for r in tokens.select("section").distinct().orderBy("section").collect()]
-
-    def fit_section(sec: str) -> DataFrame:
-        fit = ops.fit_lda(tokens.filter(F.col("section") == sec), k, seed=seed)
-        return ops.top_topic_terms(fit, n).select(F.lit(sec).alias("section"), "topic", "rank", "term", "weight")
-
-    empty = spark.createDataFrame([], "section string, topic int, rank int, term string, weight double")
-    return _union(_fit_groups(sections, fit_section), empty)
+    tokens = tokenize_articles(arts, words).join(arts.select("id", F.col("section").alias("group")), "id")
+    weights = grouped.fit_grouped_lda(grouped.grouped_tfidf(tokens), k, seed=seed)
+    return grouped.top_terms(weights, n).select(
+        F.col("group").alias("section"), "topic", "rank", "term", "weight"
+    )
 
 
 def topic_count_sweep(
