@@ -75,8 +75,6 @@ VERSIONED_SCHEMA = T.StructType(
     ]
 )
 
-# Batch id of the import of a starting collection.
-BASE_BATCH = -1
 _NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -163,8 +161,7 @@ class LandingIngest:
         yet (``None`` starts empty). ``files_per_batch`` bounds a batch;
         ``max_batches`` stops early (a later run resumes).
         """
-        self.start(base)
-        fresh = self.last_batch() in (None, BASE_BATCH)
+        fresh = self.last_batch() is None
         pending = self.pending_files(raw)
         if not pending:
             return 0
@@ -175,36 +172,22 @@ class LandingIngest:
         for files in batches:
             if fresh and len(files) == len(pending):
                 # Nothing committed yet and every file in one batch: no filter.
-                self.apply_batch(raw)
+                self.apply_batch(raw, base)
             else:
                 files_df = self.spark.createDataFrame([(f,) for f in files], "source_file string")
-                self.apply_batch(raw.join(F.broadcast(files_df), "source_file", "left_semi"))
+                self.apply_batch(raw.join(F.broadcast(files_df), "source_file", "left_semi"), base)
         return len(batches)
 
-    def start(self, base: DataFrame | None) -> None:
-        """Import ``base`` as the starting collection if nothing is committed."""
-        if self.last_batch() is not None:
-            return
-        tag = uuid.uuid4().hex[:8]
-        if base is not None:
-            folder = f"{self.root}/months/base-{tag}"
-            write_collection(base.select(*COLLECTION_COLUMNS), folder, keep_versions=False)
-            months = [r[0] for r in self.spark.read.parquet(folder).select(PARTITION_COLUMN).distinct().collect()]
-            self._append_manifest(BASE_BATCH, tag, {m: self._month_folder(folder, m) for m in months})
-        self._append_commit(self.spark.createDataFrame([(None, None)], "source_file string, ingested_at timestamp"),
-                            BASE_BATCH, tag, None)
-
     def apply_batch(self, rows: DataFrame, base: DataFrame | None = None, batch_id: int | None = None) -> bool:
         """Merge landed ``rows`` into the collection as one committed batch.
 
         ``batch_id`` defaults to the next id; a batch id already committed
         (a replay after a restart) is skipped. Returns whether it committed.
         """
-        self.start(base)
         last = self.last_batch()
         if batch_id is None:
-            batch_id = max(last, BASE_BATCH) + 1
-        elif batch_id <= last:
+            batch_id = 0 if last is None else last + 1
+        elif last is not None and batch_id <= last:
             return False
         tag = uuid.uuid4().hex[:8]
         # Validate and clean once; quarantine, merge and commit all read it.
@@ -212,25 +195,32 @@ class LandingIngest:
         winners = winning_versions(versions_of(checked)).persist()
         quarantine = f"{self.root}/quarantine/{batch_id:08d}-{tag}"
         quarantined(checked).write.mode("overwrite").parquet(quarantine)
-
-        # Months touched: those of the winners and the current months of the
-        # ids they may replace (an id scan of the collection, no bodies).
-        current_paths = self.month_paths()
-        current_ids = self._read_months(sorted(current_paths.values()), False).select("id", "published_date")
-        old_months = current_ids.join(winners.select("id"), "id", "left_semi").select(
-            _month_of().alias("m")
-        )
-        new_months = winners.select(_month_of().alias("m"))
-        affected = [r.m for r in old_months.union(new_months).distinct().collect()]
-        if affected:
-            before = self._read_months(sorted({p for m, p in current_paths.items() if m in set(affected)}), True)
-            merged = upsert(before, winners)
-            folder = f"{self.root}/months/{batch_id:08d}-{tag}"
-            write_collection(merged, folder)
-            written = {r[0] for r in self.spark.read.parquet(folder).select(PARTITION_COLUMN).distinct().collect()}
-            self._append_manifest(
-                batch_id, tag, {m: (self._month_folder(folder, m) if m in written else None) for m in affected}
-            )
+        folder = f"{self.root}/months/{batch_id:08d}-{tag}"
+
+        if last is None:
+            # First batch: merge into the starting collection and lay all of
+            # it out by month.
+            start = base.select(*COLLECTION_COLUMNS) if base is not None else self._read_months([], False)
+            write_collection(upsert(start, winners), folder)
+            written = self._written_months(folder)
+            self._append_manifest(batch_id, tag, {m: self._month_folder(folder, m) for m in written})
+        else:
+            # Months touched: those of the winners and the current months of
+            # the ids they may replace (an id scan of the collection, no
+            # bodies). Only those months are read, merged and written.
+            current_paths = self.month_paths()
+            current_ids = self._read_months(sorted(current_paths.values()), False).select("id", "published_date")
+            old_months = current_ids.join(winners.select("id"), "id", "left_semi").select(_month_of().alias("m"))
+            new_months = winners.select(_month_of().alias("m"))
+            affected = [r.m for r in old_months.union(new_months).distinct().collect()]
+            if affected:
+                wanted = set(affected)
+                before = self._read_months(sorted({p for m, p in current_paths.items() if m in wanted}), True)
+                write_collection(upsert(before, winners), folder)
+                written = self._written_months(folder)
+                self._append_manifest(
+                    batch_id, tag, {m: (self._month_folder(folder, m) if m in written else None) for m in affected}
+                )
         files = checked.groupBy("source_file").agg(F.max("ingested_at").alias("ingested_at"))
         self._append_commit(files, batch_id, tag, quarantine)
         winners.unpersist()
@@ -238,6 +228,17 @@ class LandingIngest:
         return True
 
     # -- writing state -------------------------------------------------
+    def _written_months(self, folder: str) -> set:
+        try:
+            df = self.spark.read.parquet(folder)
+        except Exception as exc:  # an empty merge writes no month folder
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+                return set()
+            raise
+        if PARTITION_COLUMN not in df.columns:
+            return set()
+        return {r[0] for r in df.select(PARTITION_COLUMN).distinct().collect()}
+
     @staticmethod
     def _month_folder(folder: str, month: dt.date | None) -> str:
         value = month.isoformat() if month is not None else _NULL_MONTH
@@ -260,10 +261,15 @@ class LandingIngest:
         commit.unionByName(marker).coalesce(1).write.mode("append").parquet(self.commits_path)
 
 
-def final_collection(ingest: LandingIngest) -> DataFrame | None:
-    """The committed collection without version columns."""
+def final_collection(ingest: LandingIngest, base: DataFrame | None = None) -> DataFrame:
+    """The committed collection without version columns.
+
+    Before anything is committed it is ``base`` (or empty).
+    """
     df = ingest.collection()
-    return df.select(*COLLECTION_COLUMNS) if df is not None else None
+    if df is None:
+        df = base if base is not None else ingest._read_months([], False)
+    return df.select(*COLLECTION_COLUMNS)
 
 
 __all__ = ["LandingIngest", "final_collection", "VERSION_COLUMNS"]
