@@ -8,5 +8,6 @@ checkpoint folder, so a restart neither loses nor repeats rows:
   collection, one committed snapshot per micro-batch;
 * ``daily_section_count_query`` and ``term_count_query``: counts over the
   winning version of each article, kept per article id in the state store,
-  retracting the counts of a version when a newer one lands.
+  retracting the counts of a version when a newer one lands; the count
+  tables are rewritten only for the months a micro-batch touches.
 """
