@@ -125,7 +125,11 @@ def search_keywords(
     q = terms.select("term").filter(F.col("term").isNotNull() & (F.col("term") != "")).distinct()
     q = q.withColumn("query", F.lit(1))
     scores = ops.score_matches(index, ops.match_postings(index, q, ["query"]), ["query"])
-    ranked = ops.top_k(scores, ["query"], n)
+    # One query: a global top-n (each task keeps its n best, then they are
+    # merged), numbered afterwards over at most n rows.
+    order = [F.round("score", 6).desc(), F.col("id").asc()]
+    best = scores.orderBy(*order).limit(n)
+    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     out = ops.with_article_fields(ranked, common.stored_articles(spark, data_dir))
     return out.select("rank", "id", "score", "title", "published_date", "url", "section")
 
