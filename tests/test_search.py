@@ -72,3 +72,18 @@ def test_assignment_picks_best_topic(spark, folder):
     rows = {r.id: r.topic for r in search.assign_articles_to_topics(spark, folder).filter("set_id = 1").collect()}
     assert rows["a3"] == 1
     assert rows["a1"] == 3
+
+
+def test_model_and_search_windows(spark, folder):
+    from trendlens.operators.articles import conform_articles, date_window, search_window, stored_in_window
+
+    stored = spark.read.parquet(f"{folder}/stored_articles.parquet")
+    arts = conform_articles(stored)
+    half_open = sorted(r.id for r in date_window(arts, "2018-05-01", "2018-06-01").collect())
+    closed = sorted(r.id for r in search_window(arts, "2018-05-01", "2018-06-01").collect())
+    assert half_open == ["a1", "a2", "a3", "a4", "a5"]
+    assert closed == ["a1", "a2", "a3", "a4", "a5", "a6"]
+    pushed = sorted(r.id for r in stored_in_window(stored, "2018-05-01", "2018-06-01", end_inclusive=True).collect())
+    assert pushed == closed
+    with pytest.raises(ValueError):
+        date_window(arts, "2018-06-01", "2018-05-01")
