@@ -5,7 +5,7 @@ checkpoint folder, so a restart neither loses nor repeats rows:
 
 * ``late_arrival_query``: flags late rows (stateless, exactly-once file sink);
 * ``collection_update_query``: validates, cleans and upserts rows into the
-  collection, one committed snapshot per micro-batch;
+  collection, rewriting only the months each micro-batch touches;
 * ``daily_section_count_query`` and ``term_count_query``: counts over the
   winning version of each article, kept per article id in the state store,
   retracting the counts of a version when a newer one lands; the count
