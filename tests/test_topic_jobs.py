@@ -81,3 +81,22 @@ def test_find_trends_shape(spark, sf001):
         if r.id is not None:
             assert 1 <= r.article_rank <= 5
             assert "2018-11-01" <= str(r.published_date) <= "2018-12-01"
+
+
+def test_topic_count_sweep_reports_every_k(spark, sf001):
+    import math
+
+    rows = {r.k: r for r in topics.topic_count_sweep(spark, sf001, ks=(2, 3, 5)).collect()}
+    assert sorted(rows) == [2, 3, 5]
+    sizes = {(r.n_docs, r.vocab_size) for r in rows.values()}
+    assert len(sizes) == 1
+    assert all(math.isfinite(r.log_likelihood) and math.isfinite(r.log_perplexity) for r in rows.values())
+
+
+def test_topic_drift_links_point_one_month_back(spark, sf001):
+    rows = topics.topic_drift(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        assert r.prev_month.month == (r.month.month - 2) % 12 + 1
+        assert 0.0 <= r.similarity <= 1.0 + 1e-9
+        assert (r.prev_topic is None) == (r.shared_terms == 0)
