@@ -27,6 +27,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendlens.operators.topics import DEFAULT_ITERATIONS, DEFAULT_SEED
 from trendlens.session import new_work_dir
@@ -66,8 +67,9 @@ def _both_counts(gamma: DataFrame, k: int, folder: str) -> tuple[DataFrame, Data
     sums = [F.sum(F.col("x") * F.col(_t("g", t))).alias(_t("c", t)) for t in range(k)]
     by_term = gamma.groupBy("group", F.col("term").alias("key")).agg(*sums).withColumn("kind", F.lit("w"))
     by_doc = gamma.groupBy("group", F.col("id").alias("key")).agg(*sums).withColumn("kind", F.lit("j"))
-    by_term.unionByName(by_doc).write.mode("overwrite").partitionBy("kind").parquet(folder)
-    counts = gamma.sparkSession.read.parquet(folder)
+    both = by_term.unionByName(by_doc)
+    both.write.mode("overwrite").partitionBy("kind").parquet(folder)
+    counts = gamma.sparkSession.read.schema(both.schema).parquet(folder)
     n_wt = counts.filter(F.col("kind") == "w").select(
         "group", F.col("key").alias("term"), *[F.col(_t("c", t)).alias(_t("w", t)) for t in range(k)]
     )
@@ -98,6 +100,14 @@ def fit_grouped_lda(
         raise ValueError("MAP-EM needs document and word priors above 1")
     work = new_work_dir(features.sparkSession, "grouped-lda")
     edges = features.select("group", "id", "term", "x").filter(F.col("x") > 0).persist(StorageLevel.MEMORY_AND_DISK)
+    if edges.isEmpty():
+        # No group has a vocabulary term: no topics, and no iterations to run.
+        edges.unpersist()
+        schema = T.StructType(
+            [features.schema["group"], T.StructField("topic", T.IntegerType()),
+             T.StructField("term", T.StringType()), T.StructField("weight", T.DoubleType())]
+        )
+        return features.sparkSession.createDataFrame([], schema)
     vocab = edges.groupBy("group").agg(F.count_distinct("term").alias("n_terms"))
     gamma = edges.select("group", "id", "term", "x", *_initial_gamma(k, seed))
     n_wt, n_jt = _both_counts(gamma, k, f"{work}/counts-0")
