@@ -119,11 +119,13 @@ def learn_contexts(slots: DataFrame, texts: DataFrame) -> dict[str, int]:
         .select("context", (-F.col("most.col2")).alias("leads_to"))
     )
     candidates = stage(candidates, "contexts").df
+    if candidates.isEmpty():
+        return {}
     words = F.split(lower_ascii(F.trim("text")), r"\s+")
-    two = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), lambda w, i: F.concat(w, F.lit(" "), F.get(words, i + 1)))
+    two = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda w, after: F.concat(w, F.lit(" "), after))
     occurrences = (
         texts.toDF("text")
-        .select(F.explode(two).alias("context"))
+        .select(F.explode(two).alias("context"))  # the last word has none after it: null, which joins nothing
         .join(F.broadcast(candidates), "context")
         .groupBy("context", "leads_to")
         .agg(F.count("*").alias("occurrences"))
@@ -159,8 +161,13 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     carried = [c for c in docs.columns if c not in ("base", "revealed")]
     text = F.coalesce(F.col(text_col), F.lit(""))
-    found = docs.select(F.struct(*[c for c in carried if c != text_col]).alias("doc"), text.alias("text"), _found(text).alias("base"))
-    rows = stage(found.select("doc", "base", _slots(F.col("text"), F.col("base")).alias("slots")), "personal").df
+    # Most texts have neither a digit nor an at sign, and so nothing to look for.
+    possible = F.when(text.rlike("[0-9@]"), text)
+    found = docs.select(F.struct(*[c for c in carried if c != text_col]).alias("doc"), possible.alias("text"))
+    based = found.withColumn("base", F.when(F.col("text").isNotNull(), _found(F.col("text"))))
+    slots = F.when(F.size("base") >= 0, _slots(F.col("text"), F.col("base")))
+    none = "cast(array() as array<struct<start:int,kind:int,end:int>>)"
+    rows = stage(based.select("doc", F.coalesce("base", F.expr(none)).alias("base"), slots.alias("slots")), "personal").df
     contexts = learn_contexts(rows.select(F.inline("slots")).select("context", "value", "kind"), docs.select(text_col))
     if contexts:
         pairs = [F.lit(x) for pair in contexts.items() for x in pair]
