@@ -63,12 +63,10 @@ def exact_duplicates(
         .agg(F.max(F.struct("id", "row")).alias("last"))
     )
     equal = done.filter("size > 1").join(last, ["level", "group"])
-    alone = done.filter("size = 1").select("doc.*", F.col("id").alias("keep_id"), "size", F.lit(True).alias("kept"))
-    return (
-        equal.select("doc.*", F.col("last.id").alias("keep_id"), "size", (F.col("row") == F.col("last.row")).alias("kept"))
-        .union(alone)
-        .withColumnRenamed("size", "group_size")
-    )
+    alone = done.filter("size = 1").select("doc.*", F.col("id").alias("keep_id"), F.col("size").alias("group_size"), F.lit(True).alias("kept"))
+    return equal.select(
+        "doc.*", F.col("last.id").alias("keep_id"), F.col("size").alias("group_size"), (F.col("row") == F.col("last.row")).alias("kept")
+    ).union(alone)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
