@@ -55,7 +55,11 @@ def test_exact_duplicates_match_grouping_by_text(docs, texts):
 def test_one_of_repeated_rows_without_id_is_kept(spark):
     twice = spark.createDataFrame([(None, "x"), (None, "x"), (None, None), (None, "")], "doc_id long, text string")
     assert exact_duplicates.drop_exact_duplicates(twice).count() == 2
-    assert near_duplicates.drop_near_duplicates(twice).count() == 2
+
+
+def test_first_of_near_copies_stays(docs, texts):
+    label = components({i: simhash(t) for i, t in texts.items()})
+    assert sorted(r.doc_id for r in near_duplicates.drop_near_duplicates(docs).collect()) == sorted(set(label.values()))
 
 
 def simhash(text):

@@ -186,15 +186,12 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies, with the columns of ``docs``.
 
-    The document of the smallest id stays. Rows are told apart by their place,
-    so of rows that repeat an id, or have none, one stays as well.
+    The document of the smallest id stays. Rows that repeat an id are one
+    document and stay or go together; rows without an id stay.
     """
-    keyed = stage(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "near").df
-    order = F.struct(F.col("doc.doc_id").isNull(), "doc.doc_id", "row")
-    ranked = keyed.select("row", order.alias("order"))
-    groups = near_duplicate_groups(keyed.select("row", "doc.text"), id_col="row").select(F.col("id").alias("row"), "component_id")
-    first = ranked.join(groups, "row").groupBy("component_id").agg(F.min("order").alias("first"))
-    return keyed.join(first.select(F.col("first.row").alias("row")), "row", "left_semi").select("doc.*")
+    copies = near_duplicate_groups(docs).filter("id != component_id").select(F.col("id").alias("doc_id")).distinct()
+    # Written, the list has a known size, by which the planner picks the join.
+    return docs.join(stage(copies, "copies").df, "doc_id", "left_anti").select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
