@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import duck, normalise
+from trendlens.operators import search
 from trendlens.operators.ingest import LandingIngest, final_collection
 from trendlens.plans import collection, common
 
@@ -125,3 +126,17 @@ def test_refresh_matches_a_full_rebuild_of_the_index(spark, sf001):
     got = collection.refresh_search_index(spark, sf001, dest=os.path.join(scratch(), "refreshed"), index_path=built)
     want = duck(sf001).execute(collection.REFRESH_SEARCH_INDEX_SQL).fetchall()
     assert normalise(got.collect()) == normalise(want)
+
+
+def test_refreshed_index_equals_a_new_one(spark):
+    # Made-up articles; the replaced one has a body without tokens.
+    schema = "id string, published_date timestamp, title string, body_text string, url string, section string"
+    rows = lambda *bodies: spark.createDataFrame([(i, None, None, b, None, None) for i, b in bodies], schema)
+    stored = rows(("a", "one two"), ("b", " "), ("c", "two three two"))
+    final = rows(("a", "one two"), ("b", "three four"), ("c", "two three two"), ("d", None))
+    changes = spark.createDataFrame([("a", "same"), ("b", "update"), ("c", "same"), ("d", "insert")], "id string, change string")
+    got = collection.refresh_index(search.build_index(stored), stored, final, changes)
+    want = search.build_index(final)
+    for table in ("postings", "term_stats", "corpus_stats"):
+        columns = getattr(want, table).columns
+        assert sorted(map(str, getattr(got, table).select(*columns).collect())) == sorted(map(str, getattr(want, table).collect()))

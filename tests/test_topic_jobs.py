@@ -1,8 +1,11 @@
 """Laws of the topic jobs on the sf0.01 tables."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from trendlens.operators import topics as ops
 from trendlens.operators.features import build_vocabulary, tokenize_articles
 from trendlens.plans import common, topics
 
@@ -60,8 +63,23 @@ def test_monthly_topic_trends_fits_each_month_on_its_own_vocabulary(spark, sf001
 def test_section_topic_models_laws(spark, sf001):
     rows = topics.section_topic_models(spark, sf001).collect()
     groups = check_laws(rows, ["section", "topic"], 7)
-    assert all(k[0] is not None for k in groups)
-    assert all(k[1] in (1, 2, 3) for k in groups)
+    words = common.stop_words(spark, sf001)
+    arts = common.window_articles(spark, sf001, dt.date(2018, 1, 1), dt.date(2019, 1, 1)).cache()
+    sizes = {}
+    for (section,) in arts.filter("section is not null").select("section").distinct().collect():
+        sizes[section] = build_vocabulary(tokenize_articles(arts.filter(F.col("section") == section), words)).count()
+    expected = {(s, t): min(7, n) for s, n in sizes.items() if n for t in (1, 2, 3)}
+    assert {key: len(rs) for key, rs in groups.items()} == expected
+
+
+def test_terms_found_everywhere_give_uniform_topics(spark):
+    tokens = spark.createDataFrame([(str(i), ["b", "a"]) for i in range(4)], "id string, filtered_words array<string>")
+    fit = ops.fit_lda(tokens, 2)
+    rows = ops.top_topic_terms(fit, 5).collect()
+    assert sorted((r.topic, r.rank, r.term, r.weight) for r in rows) == [
+        (1, 1, "a", 0.5), (1, 2, "b", 0.5), (2, 1, "a", 0.5), (2, 2, "b", 0.5)
+    ]
+    assert {r.share for r in ops.topic_mixture(fit, tokens).collect()} == {0.5}
 
 
 def test_mixture_and_dominant_volume(spark, sf001):

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import parse_bound, parse_window, utc_date, utc_day_start
-from trendlens.operators.layout import spread
 from trendlens.functions.text import (
     CLEAN_PATTERN,
     MAX_BODY_CHARS,
@@ -38,7 +37,7 @@ def with_cleaned_fields(
     """
     trimmed = trimmed_clean_body("body_text", pattern)
     return (
-        spread(raw)
+        raw
         .withColumn("_trimmed", trimmed)
         .withColumn("published_date", parse_publication_date("web_publication_date"))
         .withColumn("title", clean_title("web_title", pattern))

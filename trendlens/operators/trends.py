@@ -102,41 +102,37 @@ def approx_distinct_terms(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-# Frequent-items sketch size (items tracked per month). The sketch's count
-# error is at most 3.5 / size of the number of (article, term) pairs fed to
-# it, i.e. 3.5e-6 x (distinct terms per article) x articles: under 0.5% of
-# the month's articles while articles average fewer than ~1,400 distinct
-# terms.
-SKETCH_ITEMS = 1_000_000
-SKETCH_TOP = 100_000
+# Each month's terms are dealt to this many sketches by their hash, each of this
+# many items. A sketch's count error is at most 3.5 / items of the pairs fed to
+# it, so a month's is under 0.5% of its articles while they average fewer than
+# 23,900 distinct terms; a body of 32,766 characters has at most 16,383 words.
+SKETCHES = 128
+SKETCH_ITEMS = 131_072
 
 
 def approx_term_frequencies(
-    tokens: DataFrame, min_share: float = 0.045, sketch_items: int = SKETCH_ITEMS, top: int = SKETCH_TOP
+    tokens: DataFrame, min_share: float = 0.045, sketches: int = SKETCHES, sketch_items: int = SKETCH_ITEMS
 ) -> DataFrame:
     """Per month, terms in a large share of articles, from one sketch pass.
 
-    Distinct (article, term) pairs feed a frequent-items sketch per month
-    (``approx_top_k``), merged across tasks; terms whose estimated share
-    reaches ``min_share`` are listed with their estimates.
+    Distinct (article, term) pairs feed frequent-items sketches per month and
+    term hash (``approx_top_k``), merged across tasks. Every tracked item is
+    read; those whose estimated share reaches ``min_share`` are listed.
     """
-    # One pass: each article contributes its distinct terms (or one empty
-    # row when its list is empty), so the article count and the sketch come
-    # from the same aggregation.
-    rows = tokens.filter(F.col("filtered_words").isNotNull()).select(
-        F.trunc("published_date", "month").alias("month"),
-        F.posexplode_outer(F.array_distinct("filtered_words")).alias("pos", "term"),
+    listed = tokens.filter(F.col("filtered_words").isNotNull()).withColumn("month", F.trunc("published_date", "month"))
+    n_docs = listed.groupBy("month").agg(F.count(F.lit(1)).alias("n_docs"))
+    found = (
+        listed.select("month", F.explode(F.array_distinct("filtered_words")).alias("term"))
+        .groupBy("month", F.pmod(F.xxhash64("term"), F.lit(sketches)).alias("part"))
+        .agg(F.expr(f"approx_top_k(term, {int(sketch_items)}, {int(sketch_items)})").alias("top"))
+        .select("month", F.explode("top").alias("it"))
+        .select("month", F.col("it.item").alias("term"), F.col("it.count").cast("double").alias("est_doc_freq"))
     )
-    sketch = rows.groupBy("month").agg(
-        F.count_if(F.coalesce(F.col("pos") == 0, F.lit(True))).alias("n_docs"),
-        F.expr(f"approx_top_k(term, {int(top)}, {int(sketch_items)})").alias("top"),
-    )
-    items = sketch.select("month", "n_docs", F.explode("top").alias("it")).select(
-        "month", F.col("it.item").alias("term"), "n_docs", F.col("it.count").cast("double").alias("est_doc_freq")
+    return (
+        found.join(n_docs, "month")
+        .filter(F.col("term").isNotNull() & (F.col("est_doc_freq") >= F.lit(min_share) * F.col("n_docs")))
+        .select("month", "term", "n_docs", "est_doc_freq")
     )
-    return items.filter(
-        F.col("term").isNotNull() & (F.col("est_doc_freq") >= F.lit(min_share) * F.col("n_docs"))
-    ).select("month", "term", "n_docs", "est_doc_freq")
 
 
 def approx_length_quantiles(

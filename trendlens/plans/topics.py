@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import parse_window
-from trendlens.operators import grouped_topics as grouped
 from trendlens.operators import search as search_ops
 from trendlens.operators import topics as ops
 from trendlens.operators.features import build_vocabulary, term_counts, tokenize_articles
@@ -116,24 +115,40 @@ def _union(frames: list[DataFrame], empty: DataFrame) -> DataFrame:
     return out
 
 
+def _group_topics(tokens: DataFrame, column: str, k: int, n: int, seed: int) -> DataFrame:
+    """A topic fit for every value of ``column``, each with its own vocabulary and IDF.
+
+    Groups are months or sections, a short list. Their fits run as concurrent
+    jobs over the cached tokens; a group with an empty vocabulary has no rows.
+    """
+    tokens = tokens.cache()
+    spark = tokens.sparkSession
+    kind = tokens.schema[column].dataType
+
+    def fit_group(value) -> DataFrame:
+        fit = ops.fit_lda(tokens.filter(F.col(column) == F.lit(value)), k, seed=seed)
+        terms = [(value, *r) for r in ops.top_topic_terms(fit, n).select("topic", "rank", "term", "weight").collect()]
+        ops.unpersist(fit)
+        return spark.createDataFrame(terms, schema)
+
+    schema = f"{column} {kind.simpleString()}, topic int, rank int, term string, weight double"
+    values = [r[0] for r in tokens.select(column).distinct().orderBy(column).collect()]
+    topics = _union(_fit_groups(values, fit_group), spark.createDataFrame([], schema))
+    tokens.unpersist()
+    return topics
+
+
 def monthly_topic_trends(
     spark: SparkSession, data_dir: str, year: int = 2018, k: int = 5, n: int = 7, seed: int = ops.DEFAULT_SEED
 ) -> DataFrame:
     """A topic fit for every month of ``year`` with its own vocabulary and IDF.
 
-    All months are fitted together as one grouped EM job (see
-    ``operators.grouped_topics``); months with an empty vocabulary have no
-    rows.
+    Months with an empty vocabulary have no rows.
     """
     words = common.stop_words(spark, data_dir)
     arts = common.window_articles(spark, data_dir, dt.date(year, 1, 1), dt.date(year + 1, 1, 1))
-    tokens = tokenize_articles(arts, words).join(
-        arts.select("id", F.trunc("published_date", "month").alias("group")), "id"
-    )
-    weights = grouped.fit_grouped_lda(grouped.grouped_tfidf(tokens), k, seed=seed)
-    return grouped.top_terms(weights, n).select(
-        F.col("group").alias("month"), "topic", "rank", "term", "weight"
-    )
+    months = arts.select("id", F.trunc("published_date", "month").alias("month"))
+    return _group_topics(tokenize_articles(arts, words).join(months, "id"), "month", k, n, seed)
 
 
 def section_topic_models(
@@ -147,16 +162,12 @@ def section_topic_models(
 ) -> DataFrame:
     """A separate topic fit per non-null section over the window.
 
-    All sections are fitted together as one grouped EM job, each with its own
-    vocabulary and IDF; a section whose vocabulary is empty has no rows.
+    Each section has its own vocabulary and IDF; a section whose vocabulary is
+    empty has no rows.
     """
     words = common.stop_words(spark, data_dir)
     arts = common.window_articles(spark, data_dir, start, end).filter(F.col("section").isNotNull())
-    tokens = tokenize_articles(arts, words).join(arts.select("id", F.col("section").alias("group")), "id")
-    weights = grouped.fit_grouped_lda(grouped.grouped_tfidf(tokens), k, seed=seed)
-    return grouped.top_terms(weights, n).select(
-        F.col("group").alias("section"), "topic", "rank", "term", "weight"
-    )
+    return _group_topics(tokenize_articles(arts, words).join(arts.select("id", "section"), "id"), "section", k, n, seed)
 
 
 def topic_count_sweep(
