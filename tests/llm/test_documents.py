@@ -173,7 +173,8 @@ def test_scores_match_counts_and_beat_single_words(spark):
 
 def test_count_filter_never_misses(spark):
     counts = spark.range(1, 2000).select(F.xxhash64("id").alias("hash"), F.col("id").alias("n"))
-    kept = language_model.build_filter(counts, 2_000_000)
+    counts = counts.withColumn("segment", F.pmod("hash", F.lit(language_model.SEGMENTS)))
+    kept = language_model.build_filter(counts, 2_000_000, 100_000)
     hashes = language_model.np.array([r.hash for r in counts.collect()]).view("uint64")
     ratio = kept.counts(hashes) / language_model.np.arange(1, 2000)
     assert ratio.min() > 0.8

@@ -21,8 +21,10 @@ MOST_FREQUENT = 1 << 22
 #: Counts are kept as whole powers of this base.
 LEVEL_BASE = 1.25
 PROBES = 6
-#: Bits for each n-gram that a filter can hold at most.
-FILTER_BITS = 16
+#: Bits of a filter for each n-gram that it is made for.
+FILTER_BITS = 8
+#: Frequent words take several levels each.
+WORD_LEVELS = 4
 SEGMENTS = 1024
 #: Weight of the bigram estimate beside that of single words.
 BIGRAM_WEIGHT = 0.2
@@ -50,7 +52,8 @@ class CountFilter:
     An n-gram of count c is stored once for each level up to that of c, and
     read by probing level after level until one is missing. What was stored is
     never missed; an absent n-gram is found with the chance that PROBES bits
-    are set, at most one in 40 when the filter is full.
+    are set: under one in 100 on text, where most n-grams are below the
+    filter's size, and one in four if all its n-grams were as rare as it holds.
     """
 
     bits: np.ndarray
@@ -108,7 +111,11 @@ def _before(tokens: np.ndarray) -> np.ndarray:
 
 
 def _counted(texts: DataFrame, hashes: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """(hash, n) over all texts of what ``hashes`` makes of their tokens."""
+    """(segment, hash, n) over all texts of what ``hashes`` makes of their tokens.
+
+    Each batch counts its own first. Counts are dealt by segment, as the
+    filter's builder needs them, so they are shuffled once.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,18 +123,20 @@ def _counted(texts: DataFrame, hashes: Callable[[np.ndarray], np.ndarray]) -> Da
             found, n = np.unique(np.concatenate(made) if made else np.empty(0, np.uint64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["hash", "n"])
 
-    return texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+    # Hashes are signed here; the modulus of a power of two is the same for both readings.
+    counted = texts.mapInArrow(count, "hash long, n long").withColumn("segment", F.pmod("hash", F.lit(SEGMENTS)))
+    return counted.repartition("segment").groupBy("segment", "hash").agg(F.sum("n").alias("n"))
 
 
-def build_filter(counts: DataFrame, tokens: int, most: int = MOST_NGRAMS) -> CountFilter:
-    """A filter of all n-grams (hash, n) that make at least one in ``most`` of the tokens.
+def build_filter(counts: DataFrame, tokens: int, size: int, most: int = MOST_NGRAMS) -> CountFilter:
+    """A filter of all n-grams (segment, hash, n) that make at least one in ``most`` of the tokens.
 
     Each task sets the bits of whole segments. The filter that the driver
-    puts together and sends to the workers has 16 bits for each of ``most``
-    n-grams, or for each token where there are fewer, whatever the corpus.
+    puts together and sends to the workers has eight bits for each of ``size``
+    n-grams, and no more than for ``most``, whatever the corpus.
     """
     least = max(1, -(-tokens // most))
-    segment_bits = 64 * max(1, min(most, tokens) * FILTER_BITS // SEGMENTS // 64)
+    segment_bits = 64 * max(1, min(most, size) * FILTER_BITS // SEGMENTS // 64)
 
     def segment(table: pa.Table) -> pa.Table:
         hashes = table["hash"].to_numpy().view(np.uint64)
@@ -139,9 +148,7 @@ def build_filter(counts: DataFrame, tokens: int, most: int = MOST_NGRAMS) -> Cou
         packed = np.packbits(bits, bitorder="little").tobytes()
         return pa.table({"segment": pa.array([int(hashes[0] % SEGMENTS)], pa.int64()), "bits": pa.array([packed], pa.binary())})
 
-    # Hashes are signed here; the modulus of a power of two is the same for both readings.
-    stored = counts.filter(F.col("n") >= least).withColumn("segment", F.pmod("hash", F.lit(SEGMENTS)))
-    built = stored.groupBy("segment").applyInArrow(segment, "segment long, bits binary").collect()
+    built = counts.filter(F.col("n") >= least).groupBy("segment").applyInArrow(segment, "segment long, bits binary").collect()
     bits = np.zeros((SEGMENTS, segment_bits // 8), np.uint8)
     for row in built:
         bits[row.segment] = np.frombuffer(row.bits, np.uint8)
@@ -181,7 +188,7 @@ def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
     """
     counts = stage(_counted(texts, lambda tokens: tokens), "words").df
     row = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    words = build_filter(counts, row.n)
+    words = build_filter(counts, row.n, WORD_LEVELS * row.v)
     stored = counts.filter(F.col("n") >= words.least).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     shared = texts.sparkSession.sparkContext.broadcast(words)
 
@@ -191,7 +198,8 @@ def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
         both = known & np.concatenate(([True], known[:-1]))
         return _pairs(_before(tokens)[both], tokens[both])
 
-    bigrams = build_filter(_counted(texts, of_stored), row.n)
+    bigrams = build_filter(_counted(texts, of_stored), row.n, row.n)
+    shared.destroy()
     rare = (row.n - stored.n) / (row.v - stored.v + 1)
     return LanguageModel(row.n, row.v, rare, words, bigrams), counts
 
@@ -255,7 +263,7 @@ def score_texts(docs: DataFrame, held_out: str, text_col: str = "text") -> DataF
     rows = stage(scored.withColumn("row", F.monotonically_increasing_id()), "scores").df
     rare = (
         rows.select("row", F.inline("rare"))
-        .join(counts, "hash", "left")
+        .join(counts.select("hash", "n"), "hash", "left")
         .groupBy("row")
         .agg(
             F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
