@@ -126,7 +126,7 @@ def drawn_pieces(
     )
     slots = (
         draws.join(named.select("number", "blocks"), "number")
-        .repartition("number", "shard")
+        .repartition(shards, "number", "shard")
         .withColumn("slot", F.explode(F.expr("sequence(first, first + n - 1)")))
     )
     turn = F.xxhash64(F.lit(seed), "number", F.floor(F.col("slot") / F.col("blocks")))

@@ -205,7 +205,8 @@ def read_token_records(manifest: DataFrame, folder: str) -> DataFrame:
                     if rows:
                         yield _records(rows)
 
-    return files.repartition("file").mapInArrow(read, "id long, start long, n_tokens long, ids binary")
+    # A number keeps the planner from merging these few small rows, each a whole file, into one task.
+    return files.repartition(max(1, manifest.count())).mapInArrow(read, "id long, start long, n_tokens long, ids binary")
 
 
 def _read_record(source: pa.NativeFile, name: str, width: int) -> bytes:
