@@ -173,12 +173,20 @@ def test_scores_match_counts_and_beat_single_words(spark):
 
 def test_count_filter_never_misses(spark):
     counts = spark.range(1, 2000).select(F.xxhash64("id").alias("hash"), F.col("id").alias("n"))
-    counts = counts.withColumn("segment", F.pmod("hash", F.lit(language_model.SEGMENTS)))
+    counts = counts.withColumn("segment", F.shiftrightunsigned("hash", language_model.SEGMENT_SHIFT))
     kept = language_model.build_filter(counts, 2_000_000, 100_000)
     hashes = language_model.np.array([r.hash for r in counts.collect()]).view("uint64")
     ratio = kept.counts(hashes) / language_model.np.arange(1, 2000)
     assert ratio.min() > 0.8
-    assert language_model.np.mean(kept.counts(hashes + language_model.np.uint64(1)) > 0) < 0.03
+    # Absent n-grams, each in the segment after that of a stored one.
+    absent = hashes + language_model.np.uint64(1 << language_model.SEGMENT_SHIFT)
+    assert language_model.np.mean(kept.counts(absent) > 0) < 0.03
+
+
+def test_lookups_end_in_a_full_filter():
+    np = language_model.np
+    full = language_model.CountFilter(np.full(language_model.SEGMENTS * 8, 255, np.uint8), 1, 9)
+    assert full.level_of(np.arange(5, dtype=np.uint64)).tolist() == [9] * 5
 
 
 ODD_TEXTS = ["", "  ", "a  b   c", "x\n\n y \n\n\nz ", "It's I'LL", "ΑΣ ß é", "<|endoftext|> a<|startoftext|>b", "a\x1cb", "\n lead \n", "ab" * 300]

@@ -25,10 +25,16 @@ PROBES = 6
 FILTER_BITS = 8
 #: Frequent words take several levels each.
 WORD_LEVELS = 4
-SEGMENTS = 1024
+#: A filter has one segment for each value of a hash's ten leading bits, so hashes in order read it from end to end.
+SEGMENT_SHIFT = 54
+SEGMENTS = 1 << 64 - SEGMENT_SHIFT
+#: Words of 64 bits in a segment at least, so that a few frequent n-grams do not fill it.
+LEAST_SEGMENT = 16
+#: Hashes that are looked up together; their arrays stay in a core's cache.
+LOOKUP = 1 << 15
 #: Weight of the bigram estimate beside that of single words.
 BIGRAM_WEIGHT = 0.2
-BLOCK_TOKENS = 1 << 18
+BLOCK_TOKENS = 1 << 20
 #: Stands for the end of a text, which is also what its first word follows; no word contains a space.
 END = xxhash.xxh64_intdigest(b" ")
 
@@ -58,32 +64,38 @@ class CountFilter:
 
     bits: np.ndarray
     least: int
+    #: The level of the highest count there can be; lookups end there even where all bits are set.
+    top: int
 
     @staticmethod
     def levels(counts: np.ndarray, least: int) -> np.ndarray:
         return 1 + np.floor(np.log(counts / least) / math.log(LEVEL_BASE) + 1e-9).astype(np.int64)
 
     @staticmethod
-    def places(hashes: np.ndarray, level: int, segment_bits: int) -> Iterator[np.ndarray]:
+    def walk(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each n-gram's probes begin, and the step from one to the next through all levels."""
+        return _mixed(hashes, 2), _mixed(hashes, 3) | np.uint64(1)
+
+    @staticmethod
+    def places(begin: np.ndarray, step: np.ndarray, level: int, segment_bits: int) -> Iterator[np.ndarray]:
         """Bit places, within its segment, of each n-gram at a level."""
-        mixed = _mixed(hashes, 2 * level)
-        step = _mixed(hashes, 2 * level + 1) | np.uint64(1)
-        for _ in range(PROBES):
-            yield (mixed >> np.uint64(16)) % np.uint64(segment_bits)
-            mixed = mixed + step
-
-    def level_of(self, hashes: np.ndarray) -> np.ndarray:
-        """The highest stored level of each n-gram, 0 where it is absent."""
+        for probe in range(level * PROBES, (level + 1) * PROBES):
+            yield ((begin + np.uint64(probe) * step) >> np.uint64(32)) * np.uint64(segment_bits) >> np.uint64(32)
+
+    def level_of(self, hashes: np.ndarray, most: float = math.inf) -> np.ndarray:
+        """The highest stored level, up to ``most``, of each n-gram; 0 where it is absent."""
+        if len(hashes) > LOOKUP:
+            return np.concatenate([self.level_of(hashes[i : i + LOOKUP], most) for i in range(0, len(hashes), LOOKUP)])
         levels = np.zeros(len(hashes), np.int64)
         alive, level, segment_bits = np.arange(len(hashes)), 0, len(self.bits) // SEGMENTS * 8
-        while len(alive):
+        start, (begin, step) = (hashes >> np.uint64(SEGMENT_SHIFT)) * np.uint64(segment_bits), self.walk(hashes)
+        while len(alive) and level < min(most, self.top):
             level += 1
-            start = (hashes[alive] % np.uint64(SEGMENTS)) * np.uint64(segment_bits)
             found = np.ones(len(alive), bool)
-            for place in self.places(hashes[alive], level, segment_bits):
+            for place in self.places(begin, step, level, segment_bits):
                 at = start + place
-                found &= (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            alive = alive[found]
+                found &= (self.bits.take((at >> np.uint64(3)).view(np.int64)) >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            alive, start, begin, step = alive[found], start[found], begin[found], step[found]
             levels[alive] = level
         return levels
 
@@ -123,8 +135,7 @@ def _counted(texts: DataFrame, hashes: Callable[[np.ndarray], np.ndarray]) -> Da
             found, n = np.unique(np.concatenate(made) if made else np.empty(0, np.uint64), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["hash", "n"])
 
-    # Hashes are signed here; the modulus of a power of two is the same for both readings.
-    counted = texts.mapInArrow(count, "hash long, n long").withColumn("segment", F.pmod("hash", F.lit(SEGMENTS)))
+    counted = texts.mapInArrow(count, "hash long, n long").withColumn("segment", F.shiftrightunsigned("hash", SEGMENT_SHIFT))
     return counted.repartition("segment").groupBy("segment", "hash").agg(F.sum("n").alias("n"))
 
 
@@ -136,23 +147,26 @@ def build_filter(counts: DataFrame, tokens: int, size: int, most: int = MOST_NGR
     n-grams, and no more than for ``most``, whatever the corpus.
     """
     least = max(1, -(-tokens // most))
-    segment_bits = 64 * max(1, min(most, size) * FILTER_BITS // SEGMENTS // 64)
+    segment_bits = 64 * max(LEAST_SEGMENT, min(most, size) * FILTER_BITS // SEGMENTS // 64)
 
     def segment(table: pa.Table) -> pa.Table:
         hashes = table["hash"].to_numpy().view(np.uint64)
         levels = CountFilter.levels(table["n"].to_numpy(), least)
         bits = np.zeros(segment_bits, np.uint8)
+        begin, step = CountFilter.walk(hashes)
         for level in range(1, int(levels.max()) + 1):
-            for place in CountFilter.places(hashes[levels >= level], level, segment_bits):
+            reached = levels >= level
+            for place in CountFilter.places(begin[reached], step[reached], level, segment_bits):
                 bits[place] = 1
         packed = np.packbits(bits, bitorder="little").tobytes()
-        return pa.table({"segment": pa.array([int(hashes[0] % SEGMENTS)], pa.int64()), "bits": pa.array([packed], pa.binary())})
+        return pa.table({"segment": pa.array([int(hashes[0] >> np.uint64(SEGMENT_SHIFT))], pa.int64()), "bits": pa.array([packed], pa.binary())})
 
     built = counts.filter(F.col("n") >= least).groupBy("segment").applyInArrow(segment, "segment long, bits binary").collect()
     bits = np.zeros((SEGMENTS, segment_bits // 8), np.uint8)
     for row in built:
         bits[row.segment] = np.frombuffer(row.bits, np.uint8)
-    return CountFilter(bits.reshape(-1), least)
+    top = CountFilter.levels(np.array([max(tokens, least)]), least)[0]
+    return CountFilter(bits.reshape(-1), least, int(top))
 
 
 @dataclass
@@ -165,15 +179,16 @@ class LanguageModel:
     words: CountFilter
     bigrams: CountFilter
 
-    def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the one before it."""
-        distinct, which = np.unique(tokens, return_inverse=True)
+    def log_probabilities(self, tokens: np.ndarray, distinct: np.ndarray, which: np.ndarray) -> np.ndarray:
+        """log10 of each token's probability after the one before it; ``tokens`` is ``distinct[which]``."""
         known = self.words.counts(distinct)
         count = known[which]
         before = np.concatenate((self.words.counts(np.array([END], np.uint64)), count[:-1]))
         both = np.flatnonzero((count > 0) & (before > 0))
+        # Frequent bigrams take the most probes and recur the most, so each is looked up once.
+        bigrams, place = np.unique(_pairs(_before(tokens)[both], tokens[both]), return_inverse=True)
         pair = np.zeros(len(tokens))
-        pair[both] = self.bigrams.counts(_pairs(_before(tokens)[both], tokens[both]))
+        pair[both] = self.bigrams.counts(bigrams)[place]
         alone = (np.where(count > 0, count, self.rare_count) + 0.5) / (self.tokens + 0.5 * (self.vocabulary + 1))
         follows = np.minimum(1.0, pair / np.maximum(before, 1))
         return np.log10(BIGRAM_WEIGHT * follows + (1 - BIGRAM_WEIGHT) * alone)
@@ -194,7 +209,7 @@ def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
 
     def of_stored(tokens: np.ndarray) -> np.ndarray:
         distinct, which = np.unique(tokens, return_inverse=True)
-        known = (shared.value.level_of(distinct) > 0)[which]
+        known = (shared.value.level_of(distinct, most=1) > 0)[which]
         both = known & np.concatenate(([True], known[:-1]))
         return _pairs(_before(tokens)[both], tokens[both])
 
@@ -248,7 +263,7 @@ def score_texts(docs: DataFrame, held_out: str, text_col: str = "text") -> DataF
                         pa.array(ends - starts + 1),
                         pa.array(np.add.reduceat(found[which].astype(np.int64), starts)),
                         pa.array(np.add.reduceat(exact[which], starts)),
-                        pa.array(np.add.reduceat(model.log_probabilities(tokens), starts)),
+                        pa.array(np.add.reduceat(model.log_probabilities(tokens, distinct, which), starts)),
                         pa.ListArray.from_arrays(pa.array(offsets), rare),
                     ],
                     names=["doc", "n_tokens", "known", "exact", "score", "rare"],
