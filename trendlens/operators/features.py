@@ -20,13 +20,15 @@ MAX_VOCABULARY = 262_144
 MIN_DOC_FREQ = 2
 
 
-def tokenize_articles(articles: DataFrame, stop_words: Iterable[str]) -> DataFrame:
+def tokenize_articles(articles: DataFrame, stop_words: Iterable[str], keep: Iterable[str] = ()) -> DataFrame:
     """``id``, ``words`` and stop-word-filtered ``filtered_words`` per article.
 
-    A null body gives null for both lists.
+    A null body gives null for both lists. The columns named in ``keep`` are
+    carried along.
     """
     return articles.select(
         "id",
+        *keep,
         tokenize("body_text").alias("words"),
     ).withColumn("filtered_words", remove_stop_words("words", stop_words))
 

@@ -47,6 +47,4 @@ def window_tokens(spark: SparkSession, data_dir: str, start, end) -> DataFrame:
 
 def collection_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token lists of the whole conformed collection, with date and section."""
-    arts = conformed(spark, data_dir)
-    toks = tokenize_articles(arts, stop_words(spark, data_dir))
-    return toks.join(arts.select("id", "published_date", "section"), "id")
+    return tokenize_articles(conformed(spark, data_dir), stop_words(spark, data_dir), ["published_date", "section"])

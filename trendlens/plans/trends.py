@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trendlens.operators import articles as art_ops
 from trendlens.operators import trends as ops
+from trendlens.operators.features import tokenize_articles
 from trendlens.plans import common
 from trendlens.plans.sql_fragments import CLEAN_RAW_CTE, TOKENS_CTE
 
@@ -81,11 +82,7 @@ def section_top_terms(
 ) -> DataFrame:
     """Per section, the ten filtered terms found in the most articles of a year."""
     arts = common.window_articles(spark, data_dir, start, end)
-    from trendlens.operators.features import tokenize_articles
-
-    toks = tokenize_articles(arts, common.stop_words(spark, data_dir)).join(
-        arts.select("id", "published_date", "section"), "id"
-    )
+    toks = tokenize_articles(arts, common.stop_words(spark, data_dir), ["published_date", "section"])
     return ops.section_top_terms(toks, n)
 
 
