@@ -141,12 +141,11 @@ class LandingIngest:
         return self.spark.read.parquet(*paths) if paths else None
 
     # -- running -------------------------------------------------------
-    def pending_files(self, raw: DataFrame) -> list[str]:
-        """Uncommitted landing files in landing order (file metadata only)."""
+    def pending_files(self, raw: DataFrame) -> DataFrame:
+        """``(source_file, ingested_at)`` of the landing files not yet committed."""
         files = raw.groupBy("source_file").agg(F.max("ingested_at").alias("ingested_at"))
         done = self.commits().filter(F.col("source_file").isNotNull()).select("source_file")
-        pending = files.join(done, "source_file", "left_anti")
-        return [r.source_file for r in pending.orderBy("ingested_at", "source_file").collect()]
+        return files.filter(F.col("source_file").isNotNull()).join(done, "source_file", "left_anti")
 
     def run(
         self,
@@ -158,25 +157,21 @@ class LandingIngest:
         """Ingest pending files; returns the number of batches committed.
 
         ``base`` is the collection to start from when nothing is committed
-        yet (``None`` starts empty). ``files_per_batch`` bounds a batch;
-        ``max_batches`` stops early (a later run resumes).
+        yet (``None`` starts empty). ``files_per_batch`` bounds a batch, which
+        takes the oldest pending files; ``max_batches`` stops early (a later
+        run resumes). The names of the files stay in tables throughout.
         """
-        fresh = self.last_batch() is None
-        pending = self.pending_files(raw)
-        if not pending:
-            return 0
-        size = files_per_batch or len(pending)
-        batches = [pending[i : i + size] for i in range(0, len(pending), size)]
-        if max_batches is not None:
-            batches = batches[:max_batches]
-        for files in batches:
-            if fresh and len(files) == len(pending):
-                # Nothing committed yet and every file in one batch: no filter.
-                self.apply_batch(raw, base)
-            else:
-                files_df = self.spark.createDataFrame([(f,) for f in files], "source_file string")
-                self.apply_batch(raw.join(F.broadcast(files_df), "source_file", "left_semi"), base)
-        return len(batches)
+        batches = 0
+        while max_batches is None or batches < max_batches:
+            pending = self.pending_files(raw)
+            if pending.isEmpty():
+                break
+            if files_per_batch:
+                pending = pending.orderBy("ingested_at", "source_file").limit(files_per_batch)
+            whole = files_per_batch is None and self.last_batch() is None
+            self.apply_batch(raw if whole else raw.join(pending, "source_file", "left_semi"), base)
+            batches += 1
+        return batches
 
     def apply_batch(self, rows: DataFrame, base: DataFrame | None = None, batch_id: int | None = None) -> bool:
         """Merge landed ``rows`` into the collection as one committed batch.

@@ -46,10 +46,16 @@ def index_tokens(stored: DataFrame) -> DataFrame:
     )
 
 
-def postings_of(tokens: DataFrame) -> DataFrame:
+def only_terms(df: DataFrame, terms: DataFrame | None) -> DataFrame:
+    """The rows of ``df`` whose term is in ``terms``; all of them without ``terms``."""
+    return df if terms is None else df.join(terms.select("term").distinct(), "term", "left_semi")
+
+
+def postings_of(tokens: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     """One posting per distinct (term, article) with its count and length."""
+    words = tokens.select("id", "published_date", "doc_len", F.explode("tokens").alias("term"))
     return (
-        tokens.select("id", "published_date", "doc_len", F.explode("tokens").alias("term"))
+        only_terms(words, terms)
         .groupBy("term", "id", "published_date", "doc_len")
         .agg(F.count(F.lit(1)).alias("tf"))
         .select("term", "id", "published_date", "tf", "doc_len")
@@ -64,10 +70,10 @@ def corpus_stats_of(tokens: DataFrame) -> DataFrame:
     return tokens.agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.coalesce(F.sum("doc_len"), F.lit(0)).cast("long").alias("total_len"),
-    ).withColumn("avg_len", F.col("total_len") / F.col("n_docs"))
+    ).withColumn("avg_len", F.try_divide("total_len", "n_docs"))
 
 
-def build_index(stored: DataFrame, persist: bool = True) -> SearchIndex:
+def build_index(stored: DataFrame, persist: bool = True, terms: DataFrame | None = None) -> SearchIndex:
     """Index every stored article with a body, whatever its date.
 
     Postings are persisted (memory, spilling to disk) so term statistics,
@@ -75,10 +81,18 @@ def build_index(stored: DataFrame, persist: bool = True) -> SearchIndex:
     pass; a lost cached block is recomputed from its lineage. The article
     count comes from the stored rows (articles whose body has no token still
     count); the token total is the sum of the postings' term counts.
+
+    With ``terms`` (a column ``term``) the index answers only searches for
+    those words: all other words are dropped before anything is shuffled, and
+    corpus statistics, which still cover every article, come from a second
+    pass over the bodies.
     """
-    postings = postings_of(index_tokens(stored))
+    tokens = index_tokens(stored)
+    postings = postings_of(tokens, terms)
     if persist:
         postings = postings.persist(StorageLevel.MEMORY_AND_DISK)
+    if terms is not None:
+        return SearchIndex(postings, term_stats_of(postings), corpus_stats_of(tokens))
     n_docs = stored.select(F.count_if(F.col("body_text").isNotNull()).alias("n_docs"))
     total = postings.select(F.coalesce(F.sum("tf"), F.lit(0)).cast("long").alias("total_len"))
     corpus = n_docs.select(
@@ -107,10 +121,12 @@ def write_index(index: SearchIndex, dest: str, num_files: int | None = None) ->
     index.corpus_stats.coalesce(1).write.mode("overwrite").parquet(f"{dest}/corpus_stats")
 
 
-def read_index(spark: SparkSession, path: str) -> SearchIndex:
+def read_index(spark: SparkSession, path: str, terms: DataFrame | None = None) -> SearchIndex:
+    """The index written to ``path``, or its part for searches of ``terms``."""
+    postings = spark.read.parquet(f"{path}/postings").select("term", "id", "published_date", "tf", "doc_len")
     return SearchIndex(
-        spark.read.parquet(f"{path}/postings").select("term", "id", "published_date", "tf", "doc_len"),
-        spark.read.parquet(f"{path}/term_stats"),
+        only_terms(postings, terms),
+        only_terms(spark.read.parquet(f"{path}/term_stats"), terms),
         spark.read.parquet(f"{path}/corpus_stats"),
     )
 

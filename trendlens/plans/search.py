@@ -18,14 +18,22 @@ from trendlens.session import new_work_dir
 TOPIC_KEYS = ["set_id", "topic"]
 
 
-def collection_index(spark, data_dir, index_path: str | None = None) -> SearchIndex:
-    """The collection's search index: read from ``index_path`` when given
-    (an index written by ``build_search_index``), else built for this job
-    with its postings persisted, so every use in the job shares one
-    tokenizing pass."""
+def collection_index(
+    spark: SparkSession, data_dir: str, index_path: str | None = None, terms: DataFrame | None = None
+) -> SearchIndex:
+    """The collection's search index, for searches of ``terms`` where given.
+
+    It is read from ``index_path`` (an index written by
+    ``build_search_index``), else built for this job with its postings
+    persisted."""
     if index_path:
-        return ops.read_index(spark, index_path)
-    return ops.build_index(common.stored_articles(spark, data_dir))
+        return ops.read_index(spark, index_path, terms)
+    return ops.build_index(common.stored_articles(spark, data_dir), terms=terms)
+
+
+def _topic_index(spark: SparkSession, data_dir: str, index_path: str | None = None) -> SearchIndex:
+    """The part of the search index that holds the saved topics' words."""
+    return collection_index(spark, data_dir, index_path, topic_queries(spark, data_dir))
 
 
 def build_search_index(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
@@ -62,7 +70,7 @@ def _topic_matches(spark, data_dir, index: SearchIndex) -> DataFrame:
 
 
 def _topic_scores(spark, data_dir, index_path=None) -> DataFrame:
-    index = collection_index(spark, data_dir, index_path)
+    index = _topic_index(spark, data_dir, index_path)
     return ops.score_matches(index, _topic_matches(spark, data_dir, index), TOPIC_KEYS)
 
 
@@ -121,8 +129,8 @@ def search_keywords(
     spark: SparkSession, data_dir: str, terms: DataFrame, n: int = 10, index_path: str | None = None
 ) -> DataFrame:
     """Ranked search of the whole collection for the terms in ``terms``."""
-    index = collection_index(spark, data_dir, index_path)
     q = terms.select("term").filter(F.col("term").isNotNull() & (F.col("term") != "")).distinct()
+    index = collection_index(spark, data_dir, index_path, q)
     q = q.withColumn("query", F.lit(1))
     scores = ops.score_matches(index, ops.match_postings(index, q, ["query"]), ["query"])
     # One query: a global top-n (each task keeps its n best, then they are
@@ -180,7 +188,7 @@ def topic_hit_counts(spark: SparkSession, data_dir: str, index_path: str | None
     """For every saved topic: distinct words and articles in range matching one."""
     topics = common.topic_sets(spark, data_dir)
     hits = (
-        _topic_matches(spark, data_dir, collection_index(spark, data_dir, index_path))
+        _topic_matches(spark, data_dir, _topic_index(spark, data_dir, index_path))
         .select(*TOPIC_KEYS, "id")
         .distinct()
         .groupBy(*TOPIC_KEYS)
@@ -211,7 +219,7 @@ FROM topic_sets t
 
 def topic_section_mix(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
     """For every saved topic, its matching articles per section."""
-    matched = _topic_matches(spark, data_dir, collection_index(spark, data_dir, index_path)).select(*TOPIC_KEYS, "id").distinct()
+    matched = _topic_matches(spark, data_dir, _topic_index(spark, data_dir, index_path)).select(*TOPIC_KEYS, "id").distinct()
     sections = common.stored_articles(spark, data_dir).select("id", "section")
     return matched.join(sections, "id").groupBy(*TOPIC_KEYS, "section").agg(F.count(F.lit(1)).alias("n_hits"))
 
@@ -298,7 +306,7 @@ def topic_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_word_coverage(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
     """For every word of every saved topic, window articles containing it."""
     topics = common.topic_sets(spark, data_dir)
-    index = collection_index(spark, data_dir, index_path)
+    index = _topic_index(spark, data_dir, index_path)
     words = ops.topic_queries(topics).withColumnRenamed("term", "word").join(
         topics.select(*TOPIC_KEYS, "start_date", "end_date"), TOPIC_KEYS
     )
@@ -377,7 +385,7 @@ def topic_coherence(spark: SparkSession, data_dir: str, index_path: str | None =
     articles to each other.
     """
     topics = common.topic_sets(spark, data_dir)
-    index = collection_index(spark, data_dir, index_path)
+    index = _topic_index(spark, data_dir, index_path)
     ranked = ops.ranked_topic_words(topics).join(topics.select(*TOPIC_KEYS, "start_date", "end_date"), TOPIC_KEYS)
     in_window = (F.col("published_date") >= F.col("start_date")) & (F.col("published_date") < F.col("end_date"))
     matched = ranked.join(index.postings, ranked.word == index.postings.term).filter(in_window)

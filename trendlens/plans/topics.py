@@ -253,7 +253,7 @@ def find_trends(
     _, fit = _fit_window(spark, data_dir, s, e, k, seed=seed)
     words = ops.top_topic_terms(fit, n_words).cache()
     stored = common.stored_articles(spark, data_dir)
-    index = collection_index(spark, data_dir, index_path)
+    index = collection_index(spark, data_dir, index_path, words)
     last = e if end_inclusive else e - dt.timedelta(days=1)
     matches = search_ops.match_postings(index, words.select("topic", "term").distinct(), ["topic"]).filter(
         F.col("published_date").between(F.lit(s), F.lit(last))
