@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from trendlens.llm.tables import lower_ascii, read_table, stage
 
 ADDED = ["keep_id", "group_size", "kept"]
+#: Rows of one group of equal texts that are labelled together.
+PART_ROWS = 1024
 
 
 def exact_duplicates(
@@ -57,12 +59,15 @@ def exact_duplicates(
             break
         width *= growth
     done = reduce(DataFrame.union, levels)
+    # The row that stays goes to every part of its group, so a large group spreads over many tasks.
+    parts = F.floor(F.col("size") / PART_ROWS)
+    copies = done.filter("size > 1").withColumn("part", F.pmod("row", parts + 1))
     last = (
-        done.filter("size > 1")
-        .groupBy("level", "group")
+        copies.groupBy("level", "group", "size")
         .agg(F.max(F.struct("id", "row")).alias("last"))
+        .select("level", "group", "last", F.explode(F.sequence(F.lit(0).cast("long"), parts)).alias("part"))
     )
-    equal = done.filter("size > 1").join(last, ["level", "group"])
+    equal = copies.join(last, ["level", "group", "part"])
     alone = done.filter("size = 1").select("doc.*", F.col("id").alias("keep_id"), F.col("size").alias("group_size"), F.lit(True).alias("kept"))
     return equal.select(
         "doc.*", F.col("last.id").alias("keep_id"), F.col("size").alias("group_size"), (F.col("row") == F.col("last.row")).alias("kept")
