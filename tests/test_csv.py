@@ -8,7 +8,10 @@ import os
 import tempfile
 
 from tests.builders import RAW_SCHEMA, raw_row, ts
+from tests.conftest import normalise
 from trendlens.operators.articles import clean_articles
+from trendlens.plans import articles, common
+from trendlens.session import new_work_dir
 from trendlens.sources import read_raw_export_csv, write_raw_export_csv
 
 
@@ -57,3 +60,10 @@ def test_landed_rows_round_trip_through_export_csv(spark):
     assert back["b"].body_text is None and back["b"].web_title is None
     assert back["c"].body_text == "  "
     assert back["c"].web_title == "" and back["c"].web_publication_date == ""
+
+
+def test_extract_from_export_files_equals_that_of_the_landed_table(spark, sf001):
+    exported = new_work_dir(spark, "export")
+    write_raw_export_csv(common.raw_articles(spark, sf001), exported)
+    from_files = articles.extract_articles(spark, sf001, export_csv=exported)
+    assert normalise(from_files.collect()) == normalise(articles.extract_articles(spark, sf001).collect())

@@ -13,13 +13,16 @@ partitions, and a hot id is reduced map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import midnight_utc, month_start, utc_date
+from trendlens.functions.text import MAX_BODY_CHARS, clean_title, trimmed_clean_body
 from trendlens.operators.feed import with_validity
 
 COLLECTION_COLUMNS = ["id", "published_date", "title", "body_text", "url", "section"]
+# Month names as article ids spell them.
+MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 PARTITION_COLUMN = "pub_month"
 VERSION_COLUMNS = ["_ingested_at", "_row_index"]
 
@@ -139,6 +142,70 @@ def read_collection(spark, path: str, with_versions: bool = False) -> DataFrame:
     return df.select(*cols)
 
 
+def version_history(stored: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every version of each article with the period in which it was current.
+
+    The stored row comes first, with no start; landed ``versions`` follow by
+    landing time, of which each article has at most one (the highest row
+    index). A version that changes nothing is left out.
+    """
+    values = COLLECTION_COLUMNS[1:]
+    landed = (
+        versions.groupBy("id", F.col("_ingested_at").alias("valid_from"))
+        .agg(F.max(F.struct("_row_index", *values)).alias("v"))
+        .select("id", "valid_from", *[f"v.{c}" for c in values])
+    )
+    first = stored.select("id", F.lit(None).cast("timestamp").alias("valid_from"), *values)
+    in_order = Window.partitionBy("id").orderBy(F.col("valid_from").asc_nulls_first())
+    value = F.struct(*values)
+    changed = (
+        first.unionByName(landed)
+        .withColumn("_same", value.eqNullSafe(F.lag(value).over(in_order)))
+        .filter(~F.col("_same"))
+    )
+    return changed.select(
+        "id",
+        F.row_number().over(in_order).cast("int").alias("version"),
+        "valid_from",
+        F.lead("valid_from").over(in_order).alias("valid_to"),
+        *values,
+    )
+
+
+def repaired_articles(stored: DataFrame) -> DataFrame:
+    """Stored articles with missing dates and sections recovered and text cleaned.
+
+    A date comes from the ``/yyyy/mon/dd/`` part of the id, a section from
+    the one that most articles with the same first part of the id have.
+    ``repaired`` tells whether anything changed.
+    """
+    months = F.array(*[F.lit(m) for m in MONTHS])
+    in_id = rf"/([0-9]{{4}})/({'|'.join(MONTHS)})/([0-9]{{2}})/"
+    year, month, day = (F.regexp_extract("id", in_id, i) for i in (1, 2, 3))
+    date = F.concat_ws("-", year, F.lpad(F.array_position(months, month).cast("string"), 2, "0"), day).try_cast("date")
+    desk = F.substring_index("id", "/", 1)
+    usual = (
+        stored.filter(F.col("section").isNotNull())
+        .groupBy(desk.alias("_desk"), "section")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("_desk")
+        .agg(F.min(F.struct(-F.col("n"), "section")).alias("most"))
+        .select("_desk", F.col("most.section").alias("_usual"))
+    )
+    mended = {
+        "published_date": F.coalesce("published_date", midnight_utc(date)),
+        "title": clean_title("title"),
+        "body_text": F.substring(trimmed_clean_body("body_text"), 1, MAX_BODY_CHARS),
+        "section": F.coalesce("section", "_usual"),
+    }
+    new = stored.withColumn("_desk", desk).join(usual, "_desk", "left").select(
+        "id", "url", F.struct(*[F.col(c) for c in mended]).alias("old"), F.struct(*[v.alias(c) for c, v in mended.items()]).alias("new")
+    )
+    return new.select(
+        "id", "new.published_date", "new.title", "new.body_text", "url", "new.section", (~F.col("old").eqNullSafe(F.col("new"))).alias("repaired")
+    )
+
+
 def change_log(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """``(id, change)`` of an ingest: insert, update, same or kept.
 
