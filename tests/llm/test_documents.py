@@ -183,6 +183,24 @@ def test_count_filter_never_misses(spark):
     assert language_model.np.mean(kept.counts(absent) > 0) < 0.03
 
 
+def test_rare_words_stay_in_the_filter_of_a_large_corpus(spark):
+    counts = spark.range(1, 2000).select(F.xxhash64("id").alias("hash"), F.lit(1).cast("long").alias("n"))
+    counts = counts.withColumn("segment", F.shiftrightunsigned("hash", language_model.SEGMENT_SHIFT))
+    hashes = language_model.np.array([r.hash for r in counts.collect()]).view("uint64")
+    assert (language_model.build_filter(counts, 1 << 32, 100_000).counts(hashes) > 0).all()
+
+
+def test_scores_of_several_passes_add_up(spark):
+    texts = [" ".join(f"w{i * j % 97}" for j in range(40)) for i in range(60)] + [None, "", "new"]
+    given = spark.createDataFrame([(i, t, i % 5 == 1) for i, t in enumerate(texts)], "doc_id long, text string, held boolean")
+    whole = {r.doc_id: r for r in language_model.score_texts(given, "held").collect()}
+    parts = language_model.score_texts(given, "held", most=350).collect()
+    assert len(parts) == len(texts)
+    for r in parts:
+        assert r.score == pytest.approx(whole[r.doc_id].score, rel=1e-3)
+        assert (r.n_known, r.base_score) == (whole[r.doc_id].n_known, pytest.approx(whole[r.doc_id].base_score))
+
+
 def test_lookups_end_in_a_full_filter():
     np = language_model.np
     full = language_model.CountFilter(np.full(language_model.SEGMENTS * 8, 255, np.uint8), 1, 9)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from trendlens.llm.tables import read_table, stage
 
-#: A filter holds every n-gram that makes at least one in this many training tokens, so at most as many.
-MOST_NGRAMS = 1 << 25
+#: A filter is made for this many n-gram levels at most; larger corpora are scored in several passes.
+MOST_NGRAMS = 1 << 27
 #: Words that make at least one in this many tokens are scored in place; rarer ones are joined to their counts.
 MOST_FREQUENT = 1 << 22
 #: Counts are kept as whole powers of this base.
@@ -23,8 +24,11 @@ LEVEL_BASE = 1.25
 PROBES = 6
 #: Bits of a filter for each n-gram that it is made for.
 FILTER_BITS = 8
-#: Frequent words take several levels each.
+#: Frequent n-grams take several levels each; these are the means for words and bigrams.
 WORD_LEVELS = 4
+PAIR_LEVELS = 3
+#: Distinct bigrams are estimated from one in this many hashes.
+PAIR_SAMPLE = 16
 #: A filter has one segment for each value of a hash's ten leading bits, so hashes in order read it from end to end.
 SEGMENT_SHIFT = 54
 SEGMENTS = 1 << 64 - SEGMENT_SHIFT
@@ -58,8 +62,7 @@ class CountFilter:
     An n-gram of count c is stored once for each level up to that of c, and
     read by probing level after level until one is missing. What was stored is
     never missed; an absent n-gram is found with the chance that PROBES bits
-    are set: under one in 100 on text, where most n-grams are below the
-    filter's size, and one in four if all its n-grams were as rare as it holds.
+    are set: about one in 50 when the filter holds as many levels as it is made for.
     """
 
     bits: np.ndarray
@@ -139,19 +142,18 @@ def _counted(texts: DataFrame, hashes: Callable[[np.ndarray], np.ndarray]) -> Da
     return counted.repartition("segment").groupBy("segment", "hash").agg(F.sum("n").alias("n"))
 
 
-def build_filter(counts: DataFrame, tokens: int, size: int, most: int = MOST_NGRAMS) -> CountFilter:
-    """A filter of all n-grams (segment, hash, n) that make at least one in ``most`` of the tokens.
+def build_filter(counts: DataFrame, tokens: int, size: int) -> CountFilter:
+    """A filter of all n-grams (segment, hash, n), none of which is counted more than ``tokens`` times.
 
     Each task sets the bits of whole segments. The filter that the driver
     puts together and sends to the workers has eight bits for each of ``size``
-    n-grams, and no more than for ``most``, whatever the corpus.
+    levels.
     """
-    least = max(1, -(-tokens // most))
-    segment_bits = 64 * max(LEAST_SEGMENT, min(most, size) * FILTER_BITS // SEGMENTS // 64)
+    segment_bits = 64 * max(LEAST_SEGMENT, size * FILTER_BITS // SEGMENTS // 64)
 
     def segment(table: pa.Table) -> pa.Table:
         hashes = table["hash"].to_numpy().view(np.uint64)
-        levels = CountFilter.levels(table["n"].to_numpy(), least)
+        levels = CountFilter.levels(table["n"].to_numpy(), 1)
         bits = np.zeros(segment_bits, np.uint8)
         begin, step = CountFilter.walk(hashes)
         for level in range(1, int(levels.max()) + 1):
@@ -161,83 +163,156 @@ def build_filter(counts: DataFrame, tokens: int, size: int, most: int = MOST_NGR
         packed = np.packbits(bits, bitorder="little").tobytes()
         return pa.table({"segment": pa.array([int(hashes[0] >> np.uint64(SEGMENT_SHIFT))], pa.int64()), "bits": pa.array([packed], pa.binary())})
 
-    built = counts.filter(F.col("n") >= least).groupBy("segment").applyInArrow(segment, "segment long, bits binary").collect()
+    built = stage(counts.groupBy("segment").applyInArrow(segment, "segment long, bits binary"), "filter")
     bits = np.zeros((SEGMENTS, segment_bits // 8), np.uint8)
-    for row in built:
+    # The driver reads one part at a time, so it holds the filter only once.
+    for row in built.df.toLocalIterator():
         bits[row.segment] = np.frombuffer(row.bits, np.uint8)
-    top = CountFilter.levels(np.array([max(tokens, least)]), least)[0]
-    return CountFilter(bits.reshape(-1), least, int(top))
+    built.drop()
+    return CountFilter(bits.reshape(-1), 1, int(CountFilter.levels(np.array([max(tokens, 1)]), 1)[0]))
+
+
+def _parts(size: int, most: int) -> int:
+    """The power of two of parts that ``size`` is split into so that each has at most about ``most``."""
+    return 1 << max(0, -(-size // most) - 1).bit_length()
+
+
+@dataclass(frozen=True)
+class Share:
+    """The bigrams of one pass: those whose first word, second word and own hash end in given bits."""
+
+    word_parts: int
+    pair_parts: int
+    before: int
+    word: int
+    pair: int
+
+    @property
+    def passes(self) -> int:
+        return self.word_parts**2 * self.pair_parts
+
+    def holds(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        last, own = np.uint64(self.word_parts - 1), np.uint64(self.pair_parts - 1)
+        return (before & last == self.before) & (word & last == self.word) & (_pairs(before, word) & own == self.pair)
 
 
 @dataclass
 class LanguageModel:
-    """Word and bigram counts of a training corpus, for scoring on the workers."""
+    """Word and bigram counts of a training corpus for one share of the bigrams, for scoring on the workers."""
 
     tokens: int
     vocabulary: int
-    rare_count: float
+    share: Share
+    first_words: CountFilter
     words: CountFilter
     bigrams: CountFilter
 
     def log_probabilities(self, tokens: np.ndarray, distinct: np.ndarray, which: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the one before it; ``tokens`` is ``distinct[which]``."""
+        """log10 of each token's probability after the one before it, 0 for tokens of other shares; ``tokens`` is ``distinct[which]``."""
+        before = _before(tokens)
+        mine = np.flatnonzero(self.share.holds(before, tokens))
         known = self.words.counts(distinct)
-        count = known[which]
-        before = np.concatenate((self.words.counts(np.array([END], np.uint64)), count[:-1]))
-        both = np.flatnonzero((count > 0) & (before > 0))
+        first_known = known if self.first_words is self.words else self.first_words.counts(distinct)
+        # The last token is an END, as is what the first one follows.
+        count, ahead = known[which][mine], first_known[np.roll(which, 1)][mine]
+        both = (count > 0) & (ahead > 0)
         # Frequent bigrams take the most probes and recur the most, so each is looked up once.
-        bigrams, place = np.unique(_pairs(_before(tokens)[both], tokens[both]), return_inverse=True)
-        pair = np.zeros(len(tokens))
+        bigrams, place = np.unique(_pairs(before[mine], tokens[mine])[both], return_inverse=True)
+        pair = np.zeros(len(mine))
         pair[both] = self.bigrams.counts(bigrams)[place]
-        alone = (np.where(count > 0, count, self.rare_count) + 0.5) / (self.tokens + 0.5 * (self.vocabulary + 1))
-        follows = np.minimum(1.0, pair / np.maximum(before, 1))
-        return np.log10(BIGRAM_WEIGHT * follows + (1 - BIGRAM_WEIGHT) * alone)
+        alone = (count + 0.5) / (self.tokens + 0.5 * (self.vocabulary + 1))
+        follows = np.minimum(1.0, pair / np.maximum(ahead, 1))
+        logs = np.zeros(len(tokens))
+        logs[mine] = np.log10(BIGRAM_WEIGHT * follows + (1 - BIGRAM_WEIGHT) * alone)
+        return logs
 
 
-def fit(texts: DataFrame) -> tuple[LanguageModel, DataFrame]:
-    """The model of all ``texts`` (one binary column) and the exact word counts (hash, n).
+def shares(texts: DataFrame, tokens: int, vocabulary: int, most: int = MOST_NGRAMS) -> tuple[list[Share], int]:
+    """The passes in which filters of ``most`` levels hold every n-gram, and the levels of bigrams in each."""
+    size = tokens
+    if tokens > most:
 
-    Tokens are words in ASCII lower case and one end for each text. A bigram
-    is at most as frequent as its words, so only those of stored words are
-    counted. Hashes have 64 bits.
+        def sample(tokens: np.ndarray) -> np.ndarray:
+            pairs = _pairs(_before(tokens), tokens)
+            return pairs[(pairs >> np.uint64(32)) % np.uint64(PAIR_SAMPLE) == 0]
+
+        size = min(tokens, PAIR_LEVELS * PAIR_SAMPLE * _counted(texts, sample).count())
+    of_words = _parts(WORD_LEVELS * vocabulary, most)
+    of_pairs = _parts(-(-size // of_words**2), most)
+    each = product(range(of_words), range(of_words), range(of_pairs))
+    return [Share(of_words, of_pairs, *which) for which in each], -(-size // (of_words**2 * of_pairs))
+
+
+def models(texts: DataFrame, counts: DataFrame, tokens: int, vocabulary: int, most: int = MOST_NGRAMS) -> Iterator[LanguageModel]:
+    """The model of all ``texts`` (one binary column), one share of the bigrams after the other.
+
+    ``counts`` has the texts' words (segment, hash, n). Every word and bigram
+    is in the filters, however rare; only the number of shares grows with the
+    corpus, not what the driver and the workers hold at a time.
     """
-    counts = stage(_counted(texts, lambda tokens: tokens), "words").df
-    row = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    words = build_filter(counts, row.n, WORD_LEVELS * row.v)
-    stored = counts.filter(F.col("n") >= words.least).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    shared = texts.sparkSession.sparkContext.broadcast(words)
-
-    def of_stored(tokens: np.ndarray) -> np.ndarray:
-        distinct, which = np.unique(tokens, return_inverse=True)
-        known = (shared.value.level_of(distinct, most=1) > 0)[which]
-        both = known & np.concatenate(([True], known[:-1]))
-        return _pairs(_before(tokens)[both], tokens[both])
-
-    bigrams = build_filter(_counted(texts, of_stored), row.n, row.n)
-    shared.destroy()
-    rare = (row.n - stored.n) / (row.v - stored.v + 1)
-    return LanguageModel(row.n, row.v, rare, words, bigrams), counts
+    passes, size = shares(texts, tokens, vocabulary, most)
+
+    def words_of(part: int, parts: int) -> CountFilter:
+        mine = counts.filter(F.col("hash").bitwiseAND(F.lit(parts - 1)) == part)
+        return build_filter(mine, tokens, -(-WORD_LEVELS * vocabulary // parts))
 
+    first_words = words = None
+    for i, share in enumerate(passes):
 
-def score_texts(docs: DataFrame, held_out: str, text_col: str = "text") -> DataFrame:
+        def of_share(tokens: np.ndarray, share: Share = share) -> np.ndarray:
+            before = _before(tokens)
+            mine = share.holds(before, tokens)
+            return _pairs(before[mine], tokens[mine])
+
+        if i == 0 or share.before != passes[i - 1].before:
+            first_words = words_of(share.before, share.word_parts)
+        if share.word == share.before:
+            words = first_words
+        elif share.word != passes[i - 1].word:
+            words = words_of(share.word, share.word_parts)
+        yield LanguageModel(tokens, vocabulary, share, first_words, words, build_filter(_counted(texts, of_share), tokens, size))
+
+
+def _added_scores(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """(row, score) of every text (row, text): what the tokens of the model's share add to its score."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, tokens in _hashed(batch.column(1)):
+                ends = np.flatnonzero(tokens == END)
+                logs = shared.value.log_probabilities(tokens, *np.unique(tokens, return_inverse=True))
+                sums = np.add.reduceat(logs, np.concatenate(([0], ends[:-1] + 1)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, last - first), pa.array(sums)], names=["row", "score"])
+
+    return texts.mapInArrow(score, "row long, score double")
+
+
+def score_texts(docs: DataFrame, held_out: str, text_col: str = "text", most: int = MOST_NGRAMS) -> DataFrame:
     """Add scores to ``docs``, learnt from the rows whose ``held_out`` is false.
 
     n_tokens, n_known and train_tokens count tokens of the text, those seen in
     training, and all of training. base_score is the smoothed log10
     probability of the text's words alone, from exact counts; score is the
     model's. A null text is empty: its one token is its end. Without training
-    rows every token is unknown. Columns of ``docs`` named like the added ones
+    rows every token is unknown. Where filters of ``most`` levels do not
+    hold all n-grams, the texts are read once for each share of them and their
+    scores are added up. Columns of ``docs`` named like the added ones
     are replaced; repeated rows are scored alike.
     """
     spark = docs.sparkSession
     texts = docs.filter(~F.col(held_out)).select(F.col(text_col).cast("binary").alias("text"))
-    model, counts = fit(texts)
-    least = max(1, -(-model.tokens // MOST_FREQUENT))
+    # Tokens are words in ASCII lower case and one end for each text.
+    counts = stage(_counted(texts, lambda tokens: tokens), "words").df
+    trained = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
+    passes = models(texts, counts, trained.n, trained.v, most)
+    least = max(1, -(-trained.n // MOST_FREQUENT))
     frequent = counts.filter(F.col("n") >= least).toArrow()
     hashes = frequent["hash"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
+    model = next(passes)
     shared = spark.sparkContext.broadcast((model, hashes[order], frequent["n"].to_numpy()[order]))
-    total = model.tokens + 0.5 * (model.vocabulary + 1)
+    total = trained.n + 0.5 * (trained.v + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, hashes, n = shared.value
@@ -270,12 +345,21 @@ def score_texts(docs: DataFrame, held_out: str, text_col: str = "text") -> DataF
                 )
 
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    carried = docs.select(*[c for c in docs.columns if c not in (*added, text_col)])
-    kind = f"doc {carried.schema.simpleString()}, n_tokens long, known long, exact double, score double"
-    scored = docs.select(F.struct(*carried.columns).alias("doc"), F.col(text_col).cast("binary")).mapInArrow(
-        score, f"{kind}, rare array<struct<hash: long, times: long>>"
+    carried = [c for c in docs.columns if c not in (*added, text_col)]
+    numbered = docs.select(
+        F.struct(F.monotonically_increasing_id().alias("row"), F.struct(*carried).alias("doc")).alias("doc"), F.col(text_col).cast("binary").alias("text")
     )
-    rows = stage(scored.withColumn("row", F.monotonically_increasing_id()), "scores").df
+    if model.share.passes > 1:
+        numbered = stage(numbered, "texts").df
+    kind = f"doc {numbered.schema['doc'].dataType.simpleString()}, n_tokens long, known long, exact double, score double"
+    scored = numbered.mapInArrow(score, f"{kind}, rare array<struct<hash: long, times: long>>")
+    rows = stage(scored.select("doc.*", "n_tokens", "known", "exact", "score", "rare"), "scores").df
+    shared.destroy()
+    scores = rows.select("row", "score")
+    for model in passes:
+        scores = scores.union(stage(_added_scores(numbered.select("doc.row", "text"), model), "scores").df)
+    if model.share.passes > 1:
+        rows = rows.drop("score").join(scores.groupBy("row").agg(F.sum("score").alias("score")), "row")
     rare = (
         rows.select("row", F.inline("rare"))
         .join(counts.select("hash", "n"), "hash", "left")
@@ -289,7 +373,7 @@ def score_texts(docs: DataFrame, held_out: str, text_col: str = "text") -> DataF
         "doc.*",
         "n_tokens",
         (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        F.lit(trained.n).cast("long").alias("train_tokens"),
         (F.col("exact") + F.coalesce("rare_exact", F.lit(0.0))).alias("base_score"),
         "score",
     )
