@@ -277,3 +277,12 @@ def test_contexts_reveal_unknown_identifiers(spark):
     found = personal_data.find_personal_data(given).filter("size(revealed) > 0").collect()
     assert sorted(r.doc_id for r in found) == [40, 41, 42, 43]
     assert all(r.revealed[0].start == 23 for r in found)
+
+
+def test_rare_contexts_reveal_identifiers_beside_many_others(spark):
+    # Made-up contact lines: one label leads to most addresses, another to four.
+    common = [f"Write to mail: user{i}@site.org" for i in range(10_000)]
+    rare = [f"Or by private box: name{i}@home.org" for i in range(4)] + ["Or by private box: name7(at)home"]
+    given = spark.createDataFrame(list(enumerate(common + rare)), "doc_id long, text string")
+    found = personal_data.find_personal_data(given).filter("size(revealed) > 0").collect()
+    assert [r.doc_id for r in found] == [10_004]

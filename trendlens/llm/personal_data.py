@@ -22,9 +22,10 @@ SLOT = rf"(?<!\S){SLOT_WORD}(?:\x20{SLOT_WORD})*+"
 #: Characters ahead of a slot in which its context, the two words before it, is looked for.
 CONTEXT_CHARS = 80
 CONTEXT = r"(?:^|\s)(\S+\s+\S+)\s*$"
-#: A context must lead to three different seeds and to at least one in this many of all seeds.
-MOST_CONTEXTS = 2000
+#: A context must lead to this many different seeds.
 LEAST_SEEDS = 3
+#: Up to so many contexts are sent to the workers; more are joined by shuffling, with the same result.
+MOST_SENT = 1 << 18
 #: Share of a context's occurrences that must lead to identifiers.
 LEAST_CONFIDENCE = 0.5
 ROUNDS = 3
@@ -80,6 +81,9 @@ def _found(text: Column) -> Column:
 def _slots(text: Column, seeds: Column) -> Column:
     """Identifier-like runs of words with a context, and the kind of the seed each one holds, if any."""
 
+    def context(ahead: Column, pattern: str) -> Column:
+        return lower_ascii(F.regexp_replace(F.regexp_extract(ahead, pattern, 1), r"\s+", " "))
+
     def slot(s: Column) -> Column:
         inside = F.filter(seeds, lambda seed: (seed["start"] < s["end"]) & (seed["end"] > s["start"]))
         value = F.regexp_replace(s["value"], r"[\p{Punct}&&[^)]]+$", "")
@@ -87,52 +91,51 @@ def _slots(text: Column, seeds: Column) -> Column:
             s["start"].alias("start"),
             (s["start"] + F.length(value)).alias("end"),
             value.alias("value"),
-            lower_ascii(F.regexp_replace(F.regexp_extract(s["ahead"], CONTEXT, 1), r"\s+", " ")).alias("context"),
+            F.filter(F.array(context(s["ahead"], CONTEXT)), lambda c: c != "").alias("contexts"),
             F.get(inside, F.lit(0))["kind"].alias("kind"),
         )
 
-    return F.filter(F.transform(spans(text, SLOT), slot), lambda s: (s["context"] != "") & (s["end"] > s["start"]))
+    return F.filter(F.transform(spans(text, SLOT), slot), lambda s: (F.size(s["contexts"]) > 0) & (s["end"] > s["start"]))
 
 
-def learn_contexts(slots: DataFrame, texts: DataFrame) -> dict[str, int]:
-    """Contexts that reveal identifiers, each with the kind that it mostly leads to.
+def learn_contexts(slots: DataFrame, texts: DataFrame) -> DataFrame:
+    """(context, leads_to): contexts that reveal identifiers, each with the kind that it mostly leads to.
 
     ``slots`` has (context, value, kind), kind null where no pattern knows the
     value; ``texts`` has one column of all texts. Contexts and the values they
     lead to form a graph. A context's confidence is the sum of its values'
     scores over all its occurrences in the texts, also those that lead to plain words; a value's score
-    is the chance that not all of its contexts err, and 1 for a seed. At most
-    2,000 contexts can lead to one in 2,000 seeds, which bounds what is sent
-    to the workers and returned.
+    is the chance that not all of its contexts err, and 1 for a seed.
     """
     seeds = slots.filter("kind is not null")
-    least = seeds.count() / MOST_CONTEXTS
     kinds = seeds.groupBy("context", "kind").agg(F.count("*").alias("n"), F.collect_set(F.pmod(F.xxhash64("value"), F.lit(64))).alias("values"))
     candidates = (
         kinds.groupBy("context")
         .agg(
-            F.sum("n").alias("n"),
             F.size(F.array_distinct(F.flatten(F.collect_list("values")))).alias("different"),
             F.max(F.struct("n", -F.col("kind"))).alias("most"),
         )
-        .filter((F.col("n") >= least) & (F.col("different") >= LEAST_SEEDS))
+        .filter(F.col("different") >= LEAST_SEEDS)
         .select("context", (-F.col("most.col2")).alias("leads_to"))
     )
     candidates = stage(candidates, "contexts").df
-    if candidates.isEmpty():
-        return {}
+    n = candidates.count()
+    if not n:
+        return candidates
+
+    def sent(contexts: DataFrame) -> DataFrame:
+        return F.broadcast(contexts) if n <= MOST_SENT else contexts
+
     words = F.split(lower_ascii(F.trim("text")), r"\s+")
     two = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda w, after: F.concat(w, F.lit(" "), after))
-    occurrences = (
-        texts.toDF("text")
-        .select(F.explode(two).alias("context"))  # the last word has none after it: null, which joins nothing
-        .join(F.broadcast(candidates), "context")
-        .groupBy("context", "leads_to")
-        .agg(F.count("*").alias("occurrences"))
-    )
-    contexts = stage(occurrences, "contexts").df
+    # The last word has none after it: null, which joins nothing.
+    found = texts.toDF("text").select(F.explode(two).alias("context"))
+    if n <= MOST_SENT:
+        found = found.join(sent(candidates.select("context")), "context", "left_semi")
+    occurrences = found.groupBy("context").agg(F.count("*").alias("occurrences"))
+    contexts = stage(occurrences.join(sent(candidates), "context"), "contexts").df
     edges = stage(
-        slots.join(F.broadcast(contexts), "context")
+        slots.join(sent(contexts), "context")
         .groupBy("context", "leads_to", "occurrences", "value")
         .agg(F.count("*").alias("n"), F.max(F.col("kind").isNotNull().cast("double")).alias("seed")),
         "contexts",
@@ -143,10 +146,10 @@ def learn_contexts(slots: DataFrame, texts: DataFrame) -> dict[str, int]:
             F.least(F.sum(F.col("n") * F.col("score")) / F.first("occurrences"), F.lit(0.999)).alias("confidence")
         )
         if turn < ROUNDS - 1:
-            backed = edges.join(confidence.select("context", "confidence"), "context")
+            backed = edges.join(sent(confidence.select("context", "confidence")), "context")
             values = backed.groupBy("value").agg((1 - F.exp(F.sum(F.log(1 - F.col("confidence"))))).alias("chance"))
             scored = edges.join(values, "value").withColumn("score", F.greatest("seed", "chance"))
-    return {r.context: r.leads_to for r in confidence.filter(F.col("confidence") >= LEAST_CONFIDENCE).collect()}
+    return stage(confidence.filter(F.col("confidence") >= LEAST_CONFIDENCE).select("context", "leads_to"), "contexts").df
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -167,18 +170,20 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     based = found.withColumn("base", F.when(F.col("text").isNotNull(), _found(F.col("text"))))
     slots = F.when(F.size("base") >= 0, _slots(F.col("text"), F.col("base")))
     none = "cast(array() as array<struct<start:int,kind:int,end:int>>)"
-    rows = stage(based.select("doc", F.coalesce("base", F.expr(none)).alias("base"), slots.alias("slots")), "personal").df
-    contexts = learn_contexts(rows.select(F.inline("slots")).select("context", "value", "kind"), docs.select(text_col))
-    if contexts:
-        pairs = [F.lit(x) for pair in contexts.items() for x in pair]
-        known = F.create_map(*pairs)
-        unseen = F.filter("slots", lambda s: s["kind"].isNull() & F.map_contains_key(known, s["context"]))
-        revealed = F.transform(
-            unseen, lambda s: F.struct(s["start"].alias("start"), F.element_at(known, s["context"]).alias("kind"), s["end"].alias("end"))
-        )
-    else:
-        revealed = F.slice("base", 1, 0)
-    return rows.select("doc.*", "base", revealed.alias("revealed"))
+    kept = based.select(F.monotonically_increasing_id().alias("row"), "doc", F.coalesce("base", F.expr(none)).alias("base"), slots.alias("slots"))
+    rows = stage(kept, "personal").df
+    slots = rows.select("row", F.inline("slots"))
+    contexts = learn_contexts(slots.select(F.explode("contexts").alias("context"), "value", "kind"), docs.select(text_col))
+    revealed = (
+        slots.filter("kind is null")
+        .select("row", "start", "end", F.posexplode("contexts").alias("place", "context"))
+        .join(contexts, "context")
+        .groupBy("row", "start", "end")
+        .agg(F.min_by("leads_to", "place").alias("kind"))
+        .groupBy("row")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("revealed"))
+    )
+    return rows.join(revealed, "row", "left").select("doc.*", "base", F.coalesce("revealed", F.expr(none)).alias("revealed"))
 
 
 def _listed(spans_: Column) -> Column:
