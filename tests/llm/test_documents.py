@@ -286,3 +286,12 @@ def test_rare_contexts_reveal_identifiers_beside_many_others(spark):
     given = spark.createDataFrame(list(enumerate(common + rare)), "doc_id long, text string")
     found = personal_data.find_personal_data(given).filter("size(revealed) > 0").collect()
     assert [r.doc_id for r in found] == [10_004]
+
+
+def test_single_labels_reveal_identifiers(spark):
+    # Made-up contact lines: the word before the label varies, is an identifier or is missing.
+    seeds = [f"Name{i} Phone: +49 30 12345{i:03}" for i in range(20)]
+    hidden = ["Email: a@b.org Phone: 030 1234567", "Phone: 030 7654321", "Berlin. Phone: 030 1111111"]
+    given = spark.createDataFrame(list(enumerate(seeds + hidden)), "doc_id long, text string")
+    found = personal_data.find_personal_data(given).filter("doc_id >= 20").orderBy("doc_id").collect()
+    assert [[(s.start, s.end) for s in r.revealed] for r in found] == [[(22, 33)], [(7, 18)], [(15, 26)]]

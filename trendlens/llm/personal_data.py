@@ -19,9 +19,9 @@ KINDS = list(PATTERNS)
 #: Words with a digit or an at sign, and runs of such words, are what contexts can reveal.
 SLOT_WORD = r"[^\s0-9@]*+[0-9@]\S*+"
 SLOT = rf"(?<!\S){SLOT_WORD}(?:\x20{SLOT_WORD})*+"
-#: Characters ahead of a slot in which its context, the two words before it, is looked for.
+#: Characters ahead of a slot in which its contexts, the two words and the single word before it, are looked for.
 CONTEXT_CHARS = 80
-CONTEXT = r"(?:^|\s)(\S+\s+\S+)\s*$"
+CONTEXTS = (r"(?:^|\s)(\S+\s+\S+)\s*$", r"(\S+)\s*$")
 #: A context must lead to this many different seeds.
 LEAST_SEEDS = 3
 #: Up to so many contexts are sent to the workers; more are joined by shuffling, with the same result.
@@ -34,20 +34,20 @@ ROUNDS = 3
 def spans(text: Column, pattern: str) -> Column:
     """All matches of ``pattern`` as (start, end, value, ahead), in code points.
 
-    The text between matches gives their places. ``ahead`` is what directly
-    precedes a match, back to the one before it, shortened to a context's length.
+    The text between matches gives their places. ``ahead`` is the text that
+    directly precedes a match, earlier matches included, shortened to a context's length.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
-    start = F.expr("named_struct('at', 0, 'all', cast(array() as array<struct<start:int,end:int,value:string,ahead:string>>))")
+    start = F.expr("named_struct('at', 0, 'last', '', 'all', cast(array() as array<struct<start:int,end:int,value:string,ahead:string>>))")
 
     def add(state: Column, pair: Column) -> Column:
         at = state["at"] + F.length(pair["gap"])
         end = at + F.length(pair["value"])
-        span = F.struct(
-            at.alias("start"), end.alias("end"), pair["value"].alias("value"), F.right(pair["gap"], F.lit(CONTEXT_CHARS)).alias("ahead")
-        )
-        return F.struct(end.alias("at"), F.concat(state["all"], F.array(span)).alias("all"))
+        ahead = F.right(F.concat(state["last"], pair["gap"]), F.lit(CONTEXT_CHARS))
+        span = F.struct(at.alias("start"), end.alias("end"), pair["value"].alias("value"), ahead.alias("ahead"))
+        last = F.right(F.concat(ahead, pair["value"]), F.lit(CONTEXT_CHARS))
+        return F.struct(end.alias("at"), last.alias("last"), F.concat(state["all"], F.array(span)).alias("all"))
 
     pairs = F.zip_with(found, F.slice(between, 1, F.greatest(F.size(found), F.lit(1))), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
     walked = F.aggregate(F.filter(pairs, lambda p: p["value"].isNotNull()), start, add)["all"]
@@ -91,7 +91,7 @@ def _slots(text: Column, seeds: Column) -> Column:
             s["start"].alias("start"),
             (s["start"] + F.length(value)).alias("end"),
             value.alias("value"),
-            F.filter(F.array(context(s["ahead"], CONTEXT)), lambda c: c != "").alias("contexts"),
+            F.filter(F.array(*[context(s["ahead"], pattern) for pattern in CONTEXTS]), lambda c: c != "").alias("contexts"),
             F.get(inside, F.lit(0))["kind"].alias("kind"),
         )
 
@@ -105,7 +105,9 @@ def learn_contexts(slots: DataFrame, texts: DataFrame) -> DataFrame:
     value; ``texts`` has one column of all texts. Contexts and the values they
     lead to form a graph. A context's confidence is the sum of its values'
     scores over all its occurrences in the texts, also those that lead to plain words; a value's score
-    is the chance that not all of its contexts err, and 1 for a seed.
+    is the chance that not all of its contexts err, and 1 for a seed. The two
+    words and the single word before a value are one piece of evidence, so
+    the stronger of the two lengths counts.
     """
     seeds = slots.filter("kind is not null")
     kinds = seeds.groupBy("context", "kind").agg(F.count("*").alias("n"), F.collect_set(F.pmod(F.xxhash64("value"), F.lit(64))).alias("values"))
@@ -129,7 +131,7 @@ def learn_contexts(slots: DataFrame, texts: DataFrame) -> DataFrame:
     words = F.split(lower_ascii(F.trim("text")), r"\s+")
     two = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda w, after: F.concat(w, F.lit(" "), after))
     # The last word has none after it: null, which joins nothing.
-    found = texts.toDF("text").select(F.explode(two).alias("context"))
+    found = texts.toDF("text").select(F.explode(F.concat(words, two)).alias("context"))
     if n <= MOST_SENT:
         found = found.join(sent(candidates.select("context")), "context", "left_semi")
     occurrences = found.groupBy("context").agg(F.count("*").alias("occurrences"))
@@ -147,7 +149,9 @@ def learn_contexts(slots: DataFrame, texts: DataFrame) -> DataFrame:
         )
         if turn < ROUNDS - 1:
             backed = edges.join(sent(confidence.select("context", "confidence")), "context")
-            values = backed.groupBy("value").agg((1 - F.exp(F.sum(F.log(1 - F.col("confidence"))))).alias("chance"))
+            # Only contexts of two words hold a space.
+            errs = [F.sum(F.when(F.contains("context", F.lit(" ")) == two_words, F.log(1 - F.col("confidence"))).otherwise(0.0)) for two_words in (True, False)]
+            values = backed.groupBy("value").agg((1 - F.exp(F.least(*errs))).alias("chance"))
             scored = edges.join(values, "value").withColumn("score", F.greatest("seed", "chance"))
     return stage(confidence.filter(F.col("confidence") >= LEAST_CONFIDENCE).select("context", "leads_to"), "contexts").df
 
