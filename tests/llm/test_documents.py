@@ -1,6 +1,8 @@
 """The document operators against brute force, on small rows that hold the odd cases."""
 
+import base64
 import os
+import random
 import struct
 from collections import Counter, defaultdict
 
@@ -116,6 +118,17 @@ def test_quality_counts_and_verdicts(docs, texts):
             assert r.quality.kept
 
 
+def test_encoded_end_of_a_text_is_out_of_band():
+    # Made-up text: varied words, then encoded random bytes that do not fill a second chunk.
+    rng = random.Random(5)
+    words = ["".join(rng.choices("etaoinshr", k=rng.randint(2, 7))) for _ in range(150)]
+    clean = " ".join(rng.choices(words, k=600)).encode()[:2100]
+    encoded = base64.b64encode(rng.randbytes(1400))
+    judged = quality_rules._judged(quality_rules.pa.array([clean, clean + encoded])).to_pylist()
+    assert [(r["n_chunks"], r["n_bad_chunks"], r["in_band"]) for r in judged] == [(2, 0, True), (2, 1, False)]
+    assert quality_rules.DOCUMENT_BANDS[4][1] <= judged[1]["ratio"] <= quality_rules.DOCUMENT_BANDS[4][2]
+
+
 def test_shards_are_contiguous_and_balanced(spark, docs):
     sizes = docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("bytes"))
     found = shards.balanced_shards(sizes, 4, size="bytes").orderBy("doc_id").collect()

@@ -24,7 +24,7 @@ DOCUMENT_BANDS = (
 )
 CHUNK_BYTES = 2048
 CHUNK_BAND = (0.30, 0.66)
-#: Share of a text's full chunks that may lie outside their band.
+#: Share of a text's chunks that may lie outside their band.
 BAD_CHUNKS = 1 / 3
 WINDOW_WORDS = 8
 SYMBOLS = b"#*$%&|<>"
@@ -64,9 +64,11 @@ def _judge(text: bytes, zstd: zstandard.ZstdCompressor) -> tuple:
     lines = [x for x in text.split(b"\n") if x.strip()]
     ratio = len(zstd.compress(text)) / len(text) if text else 1.0
     _, lowest, highest = DOCUMENT_BANDS[bisect_right(DOCUMENT_BANDS, len(text), key=lambda band: band[0]) - 1]
-    chunks = len(text) // CHUNK_BYTES
-    bad = 0
-    for at in range(0, chunks * CHUNK_BYTES, CHUNK_BYTES):
+    starts = [*range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
+    if starts and len(text) % CHUNK_BYTES:
+        starts.append(len(text) - CHUNK_BYTES)
+    chunks, bad = len(starts), 0
+    for at in starts:
         size = len(zstd.compress(text[at : at + CHUNK_BYTES])) / CHUNK_BYTES
         bad += not CHUNK_BAND[0] <= size <= CHUNK_BAND[1]
     return (
@@ -95,7 +97,7 @@ def quality(text: Column) -> Column:
 
     ``in_band`` is false for text that compresses too well (repetition) or too
     badly (encoded or random data), as a whole or in over a third of its
-    chunks of 2,048 bytes. A null text counts as empty; an empty text is in
+    chunks of 2,048 bytes, the last of which ends with the text. A null text counts as empty; an empty text is in
     its band and has no words.
     """
     return F.arrow_udf(_judged, RESULT)(text.cast("binary"))
