@@ -97,7 +97,7 @@ def test_find_trends_shape(spark, sf001):
     for r in rows:
         assert len(r.words) == 7
         if r.id is not None:
-            assert 1 <= r.article_rank <= 5
+            assert 1 <= r["rank"] <= 5
             assert "2018-11-01" <= str(r.published_date) <= "2018-12-01"
 
 

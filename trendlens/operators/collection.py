@@ -13,12 +13,13 @@ partitions, and a hot id is reduced map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlens.functions.dates import midnight_utc, month_start, utc_date
 from trendlens.functions.text import MAX_BODY_CHARS, clean_title, trimmed_clean_body
 from trendlens.operators.feed import with_validity
+from trendlens.sources.tables import STORED_ARTICLES_SCHEMA
 
 COLLECTION_COLUMNS = ["id", "published_date", "title", "body_text", "url", "section"]
 # Month names as article ids spell them.
@@ -136,10 +137,10 @@ def write_collection(
     )
 
 
-def read_collection(spark, path: str, with_versions: bool = False) -> DataFrame:
-    df = spark.read.parquet(path)
-    cols = COLLECTION_COLUMNS + ([c for c in VERSION_COLUMNS if c in df.columns] if with_versions else [])
-    return df.select(*cols)
+def read_collection(spark: SparkSession, path: str) -> DataFrame:
+    """The collection written at ``path``; one without articles has no rows."""
+    df = spark.read.schema(STORED_ARTICLES_SCHEMA).parquet(path)
+    return df.select(*COLLECTION_COLUMNS)
 
 
 def version_history(stored: DataFrame, versions: DataFrame) -> DataFrame:

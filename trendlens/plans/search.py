@@ -19,7 +19,11 @@ TOPIC_KEYS = ["set_id", "topic"]
 
 
 def collection_index(
-    spark: SparkSession, data_dir: str, index_path: str | None = None, terms: DataFrame | None = None
+    spark: SparkSession,
+    data_dir: str,
+    index_path: str | None = None,
+    terms: DataFrame | None = None,
+    collection: str | None = None,
 ) -> SearchIndex:
     """The collection's search index, for searches of ``terms`` where given.
 
@@ -28,7 +32,7 @@ def collection_index(
     persisted."""
     if index_path:
         return ops.read_index(spark, index_path, terms)
-    return ops.build_index(common.stored_articles(spark, data_dir), terms=terms)
+    return ops.build_index(common.stored_articles(spark, data_dir, collection), terms=terms)
 
 
 def _topic_index(spark: SparkSession, data_dir: str, index_path: str | None = None) -> SearchIndex:

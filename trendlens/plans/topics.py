@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from trendlens.functions.dates import parse_window
 from trendlens.operators import search as search_ops
 from trendlens.operators import topics as ops
-from trendlens.operators.features import build_vocabulary, term_counts, tokenize_articles
+from trendlens.operators.features import build_vocabulary, term_counts
 from trendlens.plans import common
+from trendlens.plans.articles import extract_articles
 from trendlens.plans.search import collection_index
+from trendlens.sources.catalog import load_named_collection
 
 _START, _END = common.DEFAULT_MODEL_START, common.DEFAULT_MODEL_END
 
@@ -23,8 +25,8 @@ _START, _END = common.DEFAULT_MODEL_START, common.DEFAULT_MODEL_END
 PARALLEL_FITS = 4
 
 
-def _fit_window(spark, data_dir, start, end, k, optimizer="em", seed=ops.DEFAULT_SEED, **params):
-    tokens = common.window_tokens(spark, data_dir, start, end).cache()
+def _fit_window(spark, data_dir, start, end, k, optimizer="em", seed=ops.DEFAULT_SEED, collection=None, **params):
+    tokens = common.window_tokens(spark, data_dir, start, end, collection).cache()
     return tokens, ops.fit_lda(tokens, k, optimizer=optimizer, seed=seed, **params)
 
 
@@ -145,10 +147,10 @@ def monthly_topic_trends(
 
     Months with an empty vocabulary have no rows.
     """
-    words = common.stop_words(spark, data_dir)
-    arts = common.window_articles(spark, data_dir, dt.date(year, 1, 1), dt.date(year + 1, 1, 1))
-    months = arts.select("id", F.trunc("published_date", "month").alias("month"))
-    return _group_topics(tokenize_articles(arts, words).join(months, "id"), "month", k, n, seed)
+    tokens = common.window_tokens(
+        spark, data_dir, dt.date(year, 1, 1), dt.date(year + 1, 1, 1), keep=["published_date"]
+    )
+    return _group_topics(tokens.withColumn("month", F.trunc("published_date", "month")), "month", k, n, seed)
 
 
 def section_topic_models(
@@ -165,9 +167,8 @@ def section_topic_models(
     Each section has its own vocabulary and IDF; a section whose vocabulary is
     empty has no rows.
     """
-    words = common.stop_words(spark, data_dir)
-    arts = common.window_articles(spark, data_dir, start, end).filter(F.col("section").isNotNull())
-    return _group_topics(tokenize_articles(arts, words).join(arts.select("id", "section"), "id"), "section", k, n, seed)
+    tokens = common.window_tokens(spark, data_dir, start, end, keep=["section"])
+    return _group_topics(tokens.filter(F.col("section").isNotNull()), "section", k, n, seed)
 
 
 def topic_count_sweep(
@@ -239,6 +240,7 @@ def find_trends(
     end_inclusive: bool = True,
     seed: int = ops.DEFAULT_SEED,
     index_path: str | None = None,
+    collection: str | None = None,
 ) -> DataFrame:
     """The trend job: topics of a date range and the articles most related to
     each.
@@ -247,13 +249,15 @@ def find_trends(
     words, and ranks collection articles dated in the search window
     (``[start, end]``, or ``[start, end)`` with ``end_inclusive=False``) by
     BM25 over those words. One row per (topic, related article); a topic with
-    no related article has one row with null article fields.
+    no related article has one row with null article fields. The articles are
+    the stored ones of the data folder or those of the named ``collection``;
+    ``index_path`` must hold an index of the same articles.
     """
     s, e = parse_window(start, end)
-    _, fit = _fit_window(spark, data_dir, s, e, k, seed=seed)
+    _, fit = _fit_window(spark, data_dir, s, e, k, seed=seed, collection=collection)
     words = ops.top_topic_terms(fit, n_words).cache()
-    stored = common.stored_articles(spark, data_dir)
-    index = collection_index(spark, data_dir, index_path, words)
+    stored = common.stored_articles(spark, data_dir, collection)
+    index = collection_index(spark, data_dir, index_path, words, collection)
     last = e if end_inclusive else e - dt.timedelta(days=1)
     matches = search_ops.match_postings(index, words.select("topic", "term").distinct(), ["topic"]).filter(
         F.col("published_date").between(F.lit(s), F.lit(last))
@@ -270,7 +274,7 @@ def find_trends(
         "topic",
         "words",
         "weights",
-        F.col("rank").alias("article_rank"),
+        "rank",
         "id",
         "score",
         "title",
@@ -278,3 +282,32 @@ def find_trends(
         "url",
         "section",
     )
+
+
+def trends_from_export(
+    spark: SparkSession,
+    data_dir: str,
+    export_csv: str,
+    collection: str,
+    extract_start: str = common.YEAR_START,
+    extract_end: str = common.YEAR_END,
+    start: str = "2018-05-01",
+    end: str = "2018-06-01",
+    k: int = 5,
+    n_words: int = 8,
+    n_articles: int = 6,
+    seed: int = ops.DEFAULT_SEED,
+) -> DataFrame:
+    """From export files to trends: extract, load into the named collection, find its trends.
+
+    The extract is written as part files, which are read in parallel. Of
+    rows with one id the one with the highest line number wins. The window must
+    lie in a period with words shared between articles; otherwise it is
+    refused. ``data_dir`` only gives the stop words.
+    """
+    parse_window(start, end)
+    extract = extract_articles(
+        spark, data_dir, extract_start, extract_end, single_file=False, export_csv=export_csv, keep=("row_index",)
+    )
+    load_named_collection(spark, collection, extract.withColumn("ingested_at", F.lit(None).cast("timestamp")))
+    return find_trends(spark, data_dir, start, end, k, n_words, n_articles, seed=seed, collection=collection)
