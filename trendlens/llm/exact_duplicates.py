@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.tables import lower_ascii, read_table, stage
+from trendlens.llm.tables import lower_ascii, read_table
+from trendlens.sources.staging import stage
 
 ADDED = ["keep_id", "group_size", "kept"]
 #: Rows of one group of equal texts that are labelled together.

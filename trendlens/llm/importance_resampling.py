@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.tables import UPPER, read_table, running_totals, stage
+from trendlens.llm.tables import UPPER, read_table, running_totals
+from trendlens.sources.staging import stage
 
 BUCKETS = 10_000
 MIN_WORDS = 20

@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.tables import WORD_PATTERN, read_table, running_totals, stage, word_count
+from trendlens.llm.tables import WORD_PATTERN, read_table, running_totals, word_count
+from trendlens.sources.staging import stage
 
 WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.tables import lower_ascii, read_table, stage
+from trendlens.llm.tables import lower_ascii, read_table
+from trendlens.sources.staging import stage
 
 #: Kinds in the order of their reports. A match may begin only where a run of its characters begins or the last
 #: match ended, and repeated groups do not backtrack; the matches are the leftmost and longest all the same.

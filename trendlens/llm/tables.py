@@ -1,14 +1,13 @@
-"""Shared pieces of the training-data jobs: tables, staging, prefix sums, components."""
+"""Shared pieces of the training-data jobs: tables, words, prefix sums."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendlens.session import new_work_dir
+from trendlens.sources.staging import stage
 
 #: The only characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -43,27 +42,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
-@dataclass
-class StagedTable:
-    """A table written to the shared folder, which cuts the plan and outlives executors."""
-
-    df: DataFrame
-    path: str
-
-    def drop(self) -> None:
-        """Remove the folder, which this object's own run has made."""
-        spark = self.df.sparkSession
-        path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
-def stage(df: DataFrame, label: str) -> StagedTable:
-    spark = df.sparkSession
-    path = new_work_dir(spark, label)
-    df.write.parquet(path)
-    return StagedTable(spark.read.schema(df.schema).parquet(path), path)
-
-
 def running_totals(
     df: DataFrame, value: str, order: Sequence[str], groups: Sequence[str] = (), label: str = "totals"
 ) -> DataFrame:
@@ -101,41 +79,3 @@ def running_totals(
         (F.col("position") + F.col("_rows_before")).alias("position"),
         (F.col("before") + F.col("_sum_before")).alias("before"),
     )
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """Label every node of ``links`` (a, b: long) with the smallest node it reaches.
-
-    Alternates two star contractions until nothing changes: every node's larger
-    neighbours, then its smaller ones, are hung on the smallest neighbour. The
-    number of rounds grows with the logarithm of the longest chain. Links stay
-    distributed; each round is written to the shared folder. Returns
-    (node, component); self-links and repeated links do no harm.
-    """
-
-    def contract(edges: DataFrame, larger: bool) -> DataFrame:
-        if larger:
-            sides = edges.select("a", "b").union(edges.select(F.col("b"), F.col("a")))
-        else:
-            sides = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        lowest = sides.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("low"))
-        hung = sides.join(lowest, "a")
-        if larger:
-            return hung.filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        return (
-            hung.select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b")).filter("a != b").distinct()
-        )
-
-    def state(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-
-    edges = stage(links.select("a", "b").filter("a != b").distinct(), "links")
-    seen = state(edges.df)
-    while seen[0]:
-        nxt = stage(contract(contract(edges.df, larger=True), larger=False), "links")
-        edges.drop()
-        edges, before, seen = nxt, seen, state(nxt.df)
-        if seen == before:
-            break
-    roots = edges.df.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-    return edges.df.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
