@@ -7,9 +7,9 @@ import tempfile
 
 import pytest
 
-from tests.builders import RAW_SCHEMA, raw_row, ts
+from tests.builders import RAW_SCHEMA, TOPIC_SETS_SCHEMA, raw_row, ts
 from trendlens.operators.ingest import LandingIngest, final_collection
-from trendlens.streaming import jobs
+from trendlens.streaming import alerts, jobs
 from trendlens.streaming.snapshots import SnapshotTable
 from trendlens.streaming.sources import landed_rows
 
@@ -119,3 +119,38 @@ def test_collection_updates_upsert_and_quarantine(spark, folders):
     assert rows["y"].body_text == "brexit vote"
     reasons = sorted(r.reason for r in ingest.quarantine().collect())
     assert reasons == ["bad_date", "empty_body", "null_id"]
+
+
+def test_alerts_are_raised_once_for_the_first_version(spark, folders):
+    base, landing = folders
+    day = dt.date(2018, 1, 1)
+    saved = [
+        (1, 1, day, day, ["rugby", "cup", "rugby", "", "never"], [1.0] * 5),
+        (1, 2, day, day, ["brexit", "deal", "tariff"], [1.0] * 3),
+        (1, 3, day, day, ["", None], [1.0] * 2),
+        (2, 1, day, day, ["brexit", "deal"], [1.0] * 2),
+    ]
+    topics = spark.createDataFrame(saved, TOPIC_SETS_SCHEMA)
+    folder, checkpoint = os.path.join(base, "alerts"), os.path.join(base, "cp")
+
+    def raised():
+        query = alerts.topic_alert_query(landed_rows(spark, landing, 1), topics, folder, checkpoint, available_now=True)
+        query.awaitTermination()
+        return sorted(map(tuple, alerts.read_alerts(spark, folder).collect()))
+
+    assert raised() == []
+    land(spark, landing, "f1", FILE_1, 1)
+    first = [(1, 1, "x", dt.datetime(2018, 5, 1, 12), dt.date(2018, 5, 1)), (2, 1, "y", dt.datetime(2018, 5, 1, 12), dt.date(2018, 5, 1))]
+    assert raised() == first
+    # Later versions, one on the topic and one no longer, raise nothing.
+    again = raw_row(9, "y", "2018-05-09", "Y", "brexit deal", "politics", "f4", ts(2018, 5, 9))
+    land(spark, landing, "f2", FILE_2 + [again], 2)
+    third = first + [(1, 2, "y", dt.datetime(2018, 5, 9), dt.date(2018, 5, 9))]
+    assert raised() == sorted(third)
+    # A stop before the last micro-batch was committed: it runs again and repeats no alert.
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    os.remove(os.path.join(commits, f".{last}.crc"))
+    assert raised() == sorted(third)
+    assert spark.read.parquet(folder).count() == 3

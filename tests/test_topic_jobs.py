@@ -5,9 +5,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import duck
 from trendlens.operators import topics as ops
 from trendlens.operators.features import build_vocabulary, tokenize_articles
 from trendlens.plans import common, topics
+from trendlens.plans.collection import REBUILD_COLLECTION_SQL
 
 
 def check_laws(rows, group_keys, n):
@@ -91,6 +93,16 @@ def test_mixture_and_dominant_volume(spark, sf001):
     assert all(str(r.day) >= "2018-11-01" and str(r.day) < "2018-12-01" for r in vol)
 
 
+def test_new_articles_are_those_landed_since(spark, sf001):
+    rows = topics.label_new_articles(spark, sf001).collect()
+    expected = duck(sf001).execute(REBUILD_COLLECTION_SQL).fetchall()
+    since = dt.date(2018, 12, 1)
+    assert {(r.id, r.published_date) for r in rows} == {(r[0], r[1].date()) for r in expected if r[1].date() >= since}
+    assert len(rows) == len({r.id for r in rows}) > 0
+    assert all(abs(sum(r.shares) - 1) < 1e-6 and r.shares[r.topic - 1] == max(r.shares) for r in rows if r.topic)
+    assert all((r.topic is None) == (r.shares is None) and r.n_known <= r.n_tokens for r in rows)
+
+
 def test_find_trends_shape(spark, sf001):
     rows = topics.find_trends(spark, sf001).collect()
     assert {r.topic for r in rows} == {1, 2, 3, 4, 5}

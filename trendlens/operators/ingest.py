@@ -42,6 +42,7 @@ from trendlens.operators.collection import (
     write_collection,
 )
 from trendlens.operators.feed import quarantined, with_validity
+from trendlens.sources.staging import read_if_written
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -92,16 +93,8 @@ class LandingIngest:
         self.manifest_path = f"{self.root}/_manifest"
 
     # -- reading state -------------------------------------------------
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception as exc:  # nothing written yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
-
     def commits(self) -> DataFrame:
-        return self._read(self.commits_path, COMMIT_SCHEMA)
+        return read_if_written(self.spark, self.commits_path, COMMIT_SCHEMA)
 
     def last_batch(self) -> int | None:
         """Id of the latest committed batch, or ``None``."""
@@ -114,7 +107,7 @@ class LandingIngest:
         ``months`` restricts the answer to those months.
         """
         committed = self.commits().select("batch_id", "tag").distinct()
-        manifest = self._read(self.manifest_path, MANIFEST_SCHEMA).join(committed, ["batch_id", "tag"])
+        manifest = read_if_written(self.spark, self.manifest_path, MANIFEST_SCHEMA).join(committed, ["batch_id", "tag"])
         latest = manifest.groupBy(PARTITION_COLUMN).agg(F.max(F.struct("batch_id", "path")).alias("v"))
         out = {r[PARTITION_COLUMN]: r.v.path for r in latest.collect()}
         if months is not None:

@@ -9,13 +9,16 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.functions.dates import parse_window
+from trendlens.functions.dates import parse_bound, parse_window
 from trendlens.operators import search as search_ops
 from trendlens.operators import topics as ops
-from trendlens.operators.features import build_vocabulary, term_counts
+from trendlens.operators.articles import conform_articles
+from trendlens.operators.collection import valid_versions, winning_versions
+from trendlens.operators.features import build_vocabulary, inverse_doc_freq, term_counts, tokenize_articles
 from trendlens.plans import common
 from trendlens.plans.articles import extract_articles
 from trendlens.plans.search import collection_index
+from trendlens.session import new_work_dir
 from trendlens.sources.catalog import load_named_collection
 
 _START, _END = common.DEFAULT_MODEL_START, common.DEFAULT_MODEL_END
@@ -50,6 +53,44 @@ def fit_topics(
     )
 
 
+def save_window_model(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str,
+    start: str = _START,
+    end: str = _END,
+    k: int = 5,
+    seed: int = ops.DEFAULT_SEED,
+) -> None:
+    """Fit the window's topic model as ``fit_topics`` does and save it in a new folder.
+
+    Refuses a window with an empty vocabulary.
+    """
+    s, e = parse_window(start, end)
+    tokens, fit = _fit_window(spark, data_dir, s, e, k, seed=seed)
+    ops.save_topic_model(fit, inverse_doc_freq(tokens, fit.vocabulary), folder)
+    ops.unpersist(fit)
+    tokens.unpersist()
+
+
+def label_new_articles(
+    spark: SparkSession, data_dir: str, since: str = _END, model: str | None = None
+) -> DataFrame:
+    """Topics of the landed articles published from ``since`` on, by a saved model.
+
+    ``model`` is a folder written by ``save_window_model``; without it the
+    default window's model is fitted and saved first. New articles never
+    change the model, so topics stay comparable from day to day.
+    """
+    if not model:
+        model = new_work_dir(spark, "topic-model")
+        save_window_model(spark, data_dir, model)
+    landed = conform_articles(winning_versions(valid_versions(common.raw_articles(spark, data_dir))))
+    new = landed.filter(F.col("published_date") >= F.lit(parse_bound(since)))
+    tokens = tokenize_articles(new, common.stop_words(spark, data_dir), ["published_date"])
+    return ops.label_articles(spark, model, tokens, ["published_date"])
+
+
 def online_topic_fit(
     spark: SparkSession,
     data_dir: str,

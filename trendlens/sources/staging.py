@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from trendlens.session import new_work_dir
 
@@ -28,3 +30,13 @@ def stage(df: DataFrame, label: str) -> StagedTable:
     path = new_work_dir(spark, label)
     df.write.parquet(path)
     return StagedTable(spark.read.schema(df.schema).parquet(path), path)
+
+
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or one without rows where nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

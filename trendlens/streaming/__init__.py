@@ -4,6 +4,8 @@ Landed export files are read as a file stream. Jobs keep their progress in a
 checkpoint folder, so a restart neither loses nor repeats rows:
 
 * ``late_arrival_query``: flags late rows (stateless, exactly-once file sink);
+* ``topic_alert_query``: one alert for each saved topic and article when the
+  article's first version on the topic lands;
 * ``collection_update_query``: validates, cleans and upserts rows into the
   collection, rewriting only the months each micro-batch touches;
 * ``daily_section_count_query`` and ``term_count_query``: counts over the

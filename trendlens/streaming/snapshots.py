@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trendlens.sources.staging import read_if_written
+
 _COMMIT_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType())])
 _MANIFEST_SCHEMA = T.StructType(
     [
@@ -40,22 +42,14 @@ class SnapshotTable:
         self.commits_path = f"{self.root}/_commits"
         self.manifest_path = f"{self.root}/_manifest"
 
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
-
     def last_batch(self) -> int | None:
-        row = self._read(self.commits_path, _COMMIT_SCHEMA).agg(F.max("batch_id").alias("b")).first()
+        row = read_if_written(self.spark, self.commits_path, _COMMIT_SCHEMA).agg(F.max("batch_id").alias("b")).first()
         return row.b if row else None
 
     def month_paths(self) -> dict:
         """``{month: folder}`` of the committed table (bounded by months)."""
-        committed = self._read(self.commits_path, _COMMIT_SCHEMA).distinct()
-        manifest = self._read(self.manifest_path, _MANIFEST_SCHEMA).join(committed, "batch_id")
+        committed = read_if_written(self.spark, self.commits_path, _COMMIT_SCHEMA).distinct()
+        manifest = read_if_written(self.spark, self.manifest_path, _MANIFEST_SCHEMA).join(committed, "batch_id")
         latest = manifest.groupBy("month").agg(F.max(F.struct("batch_id", "path")).alias("v"))
         return {r.month: r.v.path for r in latest.collect()}
 
