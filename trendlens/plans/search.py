@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.dates import utc_date
 from trendlens.functions.text import format_weight
+from trendlens.operators import phrases
 from trendlens.operators import search as ops
 from trendlens.operators.search import SearchIndex
 from trendlens.plans import common
@@ -161,6 +162,31 @@ FROM ranked r JOIN stored_articles a USING (id) WHERE r.rank <= 10
 """
 
 
+def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles in which two words of a saved topic stand next to each other."""
+    stored = common.stored_articles(spark, data_dir)
+    topics = common.topic_sets(spark, data_dir)
+    pairs = phrases.word_pairs(ops.topic_word_sets(topics), TOPIC_KEYS)
+    positions = phrases.positions_of(ops.index_tokens(stored), ops.topic_queries(topics)).persist()
+    hits = pairs.join(phrases.phrase_hits(positions, pairs), ["first_word", "second_word"])
+    out = ops.with_article_fields(hits, stored)
+    return out.select(*TOPIC_KEYS, "first_word", "second_word", "id", "n_hits", "title", "published_date", "url", "section")
+
+
+PHRASE_SEARCH_SQL = f"""
+WITH {INDEX_CTE},
+places AS (SELECT id, unnest(tokens) AS term, generate_subscripts(tokens, 1) AS place FROM idx_docs),
+hits AS (
+  SELECT a.set_id, a.topic, a.term AS first_word, b.term AS second_word, p.id, count(*) AS n_hits
+  FROM queries a JOIN queries b ON b.set_id = a.set_id AND b.topic = a.topic AND b.term <> a.term
+  JOIN places p ON p.term = a.term JOIN places n ON n.id = p.id AND n.place = p.place + 1 AND n.term = b.term
+  GROUP BY ALL
+)
+SELECT h.*, a.title, CAST(a.published_date AT TIME ZONE 'UTC' AS DATE) AS published_date, a.url, a.section
+FROM hits h JOIN stored_articles a USING (id)
+"""
+
+
 def similar_articles(
     spark: SparkSession,
     data_dir: str,

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from trendlens.operators import articles as art_ops
 from trendlens.operators import trends as ops
+from trendlens.operators.bursts import bursting_terms as find_bursts
 from trendlens.operators.features import tokenize_articles
+from trendlens.operators.phrases import frequent_phrases
 from trendlens.plans import common
 from trendlens.plans.sql_fragments import CLEAN_RAW_CTE, TOKENS_CTE
 
@@ -129,3 +131,41 @@ EXACT_BODY_LENGTHS_SQL = f"""
 WITH {CLEAN_RAW_CTE}
 SELECT section_id, length(c_body) AS len FROM clean WHERE c_body IS NOT NULL AND c_body <> ''
 """
+
+
+def topic_phrases(
+    spark: SparkSession, data_dir: str, start: str = common.YEAR_START, end: str = common.YEAR_END
+) -> DataFrame:
+    """Two-word phrases of the window's articles: neighbours more often than chance."""
+    return frequent_phrases(common.window_tokens(spark, data_dir, start, end), common.stop_words(spark, data_dir))
+
+
+TOPIC_PHRASES_SQL = f"""
+WITH {TOKENS_CTE},
+win AS (SELECT id, words FROM tokens WHERE published_date >= DATE '2018-01-01' AND published_date < DATE '2019-01-01'),
+places AS (SELECT id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM win),
+pairs AS (
+  SELECT a.id, a.word AS first_word, b.word AS second_word FROM places a JOIN places b ON b.id = a.id AND b.place = a.place + 1
+  CROSS JOIN sw WHERE NOT list_contains(sw.l, a.word) AND NOT list_contains(sw.l, b.word)
+),
+counts AS (SELECT first_word, second_word, count(*) AS a, count(DISTINCT id) AS n_articles FROM pairs GROUP BY ALL),
+totals AS (
+  SELECT *, CAST(sum(a) OVER (PARTITION BY first_word) AS DOUBLE) AS r,
+         CAST(sum(a) OVER (PARTITION BY second_word) AS DOUBLE) AS c, CAST(sum(a) OVER () AS DOUBLE) AS n
+  FROM counts
+)
+SELECT first_word, second_word, a AS n_pairs, n_articles,
+       round(2 * (a * ln(a * n / (r * c))
+                  + CASE WHEN r > a THEN (r - a) * ln((r - a) * n / (r * (n - c))) ELSE 0 END
+                  + CASE WHEN c > a THEN (c - a) * ln((c - a) * n / ((n - r) * c)) ELSE 0 END
+                  + CASE WHEN n - r - c + a > 0
+                         THEN (n - r - c + a) * ln((n - r - c + a) * n / ((n - r) * (n - c))) ELSE 0 END), 6) AS llr
+FROM totals WHERE n_articles >= 2 AND a * n > r * c
+"""
+
+
+def bursting_terms(
+    spark: SparkSession, data_dir: str, start: str = common.YEAR_START, end: str = common.YEAR_END
+) -> DataFrame:
+    """Periods of the window in which a term was in far more articles than usual."""
+    return find_bursts(common.window_tokens(spark, data_dir, start, end, keep=["published_date"]))
