@@ -5,17 +5,19 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import unicodedata
 from functools import cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlens.llm.tables import BYTE_CHARACTERS, read_table
+from trendlens.llm.tables import BYTE_CHARACTERS, KnownEntries, read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 WORD_END = "</w>"
@@ -25,11 +27,11 @@ CACHED_WORDS = 500_000
 #: White space as Unicode defines it; str.split() takes four control characters more.
 SPACE_CODES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 SPACE = re.compile(f"[{''.join(map(chr, SPACE_CODES))}]+")
-SEPARATORS = re.compile(r"[\x1c-\x1f]")
+SEPARATORS = ["\x1c", "\x1d", "\x1e", "\x1f"]
 NEVER = float("inf")
 
 
-class PrefixEncoder(dict):
+class PrefixEncoder:
     """Token ids of white-space-separated words, as bytes, for one vocabulary of merges.
 
     Merging pairs by rank gives every prefix of a word exactly one encoding,
@@ -39,13 +41,13 @@ class PrefixEncoder(dict):
     """
 
     def __init__(self, definition: str):
-        super().__init__()
         described = json.loads(definition)
         model = described["model"]
         vocab = {t.replace(WORD_END, END): i for t, i in model["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
         self.tokens = {i: t.replace(END, WORD_END) for t, i in vocab.items()} | {i: t for t, i in self.special.items()}
-        self.parts_ids: dict[str, list[int]] = {}
+        self.words = KnownEntries(self.encode_word, CACHED_WORDS)
+        self.parts_ids = KnownEntries(self.encode_part, CACHED_WORDS)
         self.pattern = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.by_special = re.compile("|".join(f"({re.escape(t)})" for t in self.special) or r"(?!)")
         self.found = ahocorasick.Automaton()
@@ -83,7 +85,7 @@ class PrefixEncoder(dict):
                     return False
         return True
 
-    def encode_part(self, part: str) -> list[int]:
+    def encode_part(self, part: str) -> bytes:
         text = part.encode().decode("latin-1").translate(BYTE_CHARACTERS) + END
         last: dict[int, tuple[int, int]] = {}
         follows = self.follows
@@ -102,33 +104,31 @@ class PrefixEncoder(dict):
                 if not follows[pair]:
                     continue
             last[end] = (token, start)
-        ids, at = [], len(text) - 1
+        ids: list[int] = []
+        at = len(text) - 1
         while at >= 0:
             token, at = last[at]
             ids.append(token)
         ids.reverse()
-        if len(self.parts_ids) < CACHED_WORDS:
-            self.parts_ids[part] = ids
-        return ids
+        return self.packed(ids)
 
-    def __missing__(self, word: str) -> bytes:
-        ids: list[int] = []
+    def packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}i", *ids)
+
+    def encode_word(self, word: str) -> bytes:
+        found = []
         for piece in self.by_special.split(word):
             if piece in self.special:
-                ids.append(self.special[piece])
+                found.append(self.packed([self.special[piece]]))
             elif piece:
                 # One letter at a time: a final sigma is lower-cased like any other.
                 plain = piece.lower() if piece.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", piece)))
-                for part in self.pattern.findall(plain):
-                    ids += self.parts_ids.get(part) or self.encode_part(part)
-        found = np.array(ids, "<i4").tobytes()
-        if len(self) < CACHED_WORDS:
-            self[word] = found
-        return found
+                found += map(self.parts_ids.__getitem__, self.pattern.findall(plain))
+        return b"".join(found)
 
     def encode(self, text: str) -> bytes:
-        words = filter(None, SPACE.split(text)) if SEPARATORS.search(text) else text.split()
-        return b"".join(map(self.__getitem__, words))
+        words = filter(None, SPACE.split(text)) if any(map(text.__contains__, SEPARATORS)) else text.split()
+        return b"".join(map(self.words.__getitem__, words))
 
 
 @cache
@@ -165,11 +165,11 @@ def decode(ids: Column, definition: str) -> Column:
     def texts(lists: pa.Array) -> pa.Array:
         known = encoder(definition).tokens
         names = pa.array([known.get(i) for i in range(max(known) + 1)])
-        joined = []
-        for ids in lists:
-            tokens = names.take(ids.values) if ids.is_valid and len(ids.values) else names[:0]
-            joined.append(" ".join(tokens.drop_null().to_pylist()))
-        return pa.array(joined, pa.string())
+        tokens = names.take(lists.flatten())
+        rows = pc.list_parent_indices(lists).filter(tokens.is_valid())
+        ends = np.cumsum(np.bincount(rows.to_numpy(), minlength=len(lists)))
+        offsets = pa.array(np.concatenate(([0], ends)), pa.int32())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.drop_null()), " ")
 
     return F.arrow_udf(texts, "string")(ids)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +28,24 @@ def _byte_characters() -> dict[int, str]:
 BYTE_CHARACTERS = _byte_characters()
 
 
+class KnownEntries(dict):
+    """A table that works out missing entries and keeps the first ``size`` of them.
+
+    Frequent entries come early. Making room for later ones cost more time
+    than it saved on texts with many rare words.
+    """
+
+    def __init__(self, work_out: Callable[[str], bytes], size: int):
+        super().__init__()
+        self.work_out, self.size = work_out, size
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.work_out(key)
+        if len(self) < self.size:
+            self[key] = found
+        return found
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
