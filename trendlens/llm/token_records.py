@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trendlens.llm.tables import BYTE_CHARACTERS, read_table
+from trendlens.llm.tables import BYTE_CHARACTERS, KnownEntries, read_table
 from trendlens.session import new_work_dir
 from trendlens.sources.staging import stage
 
@@ -42,60 +42,57 @@ INDEX = pa.schema([("id", pa.int64()), ("offset", pa.int64()), ("n_tokens", pa.i
 MANIFEST = "part int, seq int, file string, records long, tokens long, width int"
 #: How byte-level vocabularies of this kind split text before merging.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+SPACES = [chr(c) for c in [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]]
 #: White space that the vocabulary's split pattern may join across a space.
-JOINED_SPACE = re.compile(r"\s | \s")
+JOINED_SPACE = [f"{c} " for c in SPACES] + [f" {c}" for c in SPACES if c != " "]
 PIECES = re.compile(r"\s+(?!\S)| ?\S+|\s")
 #: Characters that only one of the two regular expression libraries takes for white space.
-SEPARATORS = re.compile(r"[\x1c-\x1f]")
+SEPARATORS = ["\x1c", "\x1d", "\x1e", "\x1f"]
 
 
-class PieceIds(dict):
+class PieceIds:
     """Token ids, as bytes, of text pieces that begin at a word's leading space.
 
     The split pattern of a byte-level vocabulary never joins such pieces, so a
     text's ids are those of its pieces in a row.
     """
 
-    def __init__(self, tokenizer: Tokenizer, dtype: str):
-        super().__init__()
-        self.tokenizer, self.dtype, self.model = tokenizer, dtype, tokenizer.model
-        self.parts: dict[str, bytes] = {}
-        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-
-    def __missing__(self, piece: str) -> bytes:
-        if any(s in piece for s in self.special):
-            found = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, self.dtype).tobytes()
-        else:
-            found = b"".join([self.parts.get(part) or self.encode_part(part) for part in SPLIT.findall(piece)])
-        if len(self) < CACHED_WORDS:
-            self[piece] = found
-        return found
+    def __init__(self, tokenizer: Tokenizer, width: int):
+        self.tokenizer, self.model, self.code = tokenizer, tokenizer.model, "I" if width == 4 else "H"
+        self.unusual = SEPARATORS + [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.parts = KnownEntries(self.encode_part, CACHED_WORDS)
+        self.pieces = KnownEntries(self.encode_piece, CACHED_WORDS)
+        #: The same for words whose leading space was cut off.
+        self.spaced = KnownEntries(lambda word: self.encode_piece(" " + word), CACHED_WORDS)
+
+    def packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.code}", *ids)
 
     def encode_part(self, part: str) -> bytes:
         letters = part.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-        found = np.array([t.id for t in self.model.tokenize(letters)], self.dtype).tobytes()
-        if len(self.parts) < CACHED_WORDS:
-            self.parts[part] = found
-        return found
+        return self.packed([t.id for t in self.model.tokenize(letters)])
+
+    def encode_piece(self, piece: str) -> bytes:
+        return b"".join(map(self.parts.__getitem__, SPLIT.findall(piece)))
 
     def encode(self, text: str) -> bytes:
-        if SEPARATORS.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
-        if JOINED_SPACE.search(text):
-            return b"".join(map(self.__getitem__, PIECES.findall(text)))
+        if any(map(text.__contains__, self.unusual)):
+            return self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        if any(map(text.__contains__, JOINED_SPACE)):
+            return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
         first, *rest = text.split(" ")
-        return self[first] + b"".join([self[" " + word] for word in rest]) if first or rest else b""
+        return (self.pieces[first] if first else b"") + b"".join(map(self.spaced.__getitem__, rest))
 
 
 _cached: dict[int, PieceIds] = {}
 
 
-def piece_ids(definition: str, dtype: str) -> PieceIds:
+def piece_ids(definition: str, width: int) -> PieceIds:
     """The worker's piece table, kept from task to task."""
-    key = hash((definition, dtype))
+    key = hash((definition, width))
     if key not in _cached:
         _cached.clear()
-        _cached[key] = PieceIds(Tokenizer.from_str(definition), dtype)
+        _cached[key] = PieceIds(Tokenizer.from_str(definition), width)
     return _cached[key]
 
 
@@ -145,13 +142,13 @@ def write_token_records(
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
     wide = Tokenizer.from_str(definition).get_vocab_size() > 1 << 16
-    dtype, width = ("<u4", 4) if wide else ("<u2", 2)
-    end = np.array([end_id], dtype).tobytes()
+    width = 4 if wide else 2
+    end = end_id.to_bytes(width, "little")
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, part, seq, file = piece_ids(definition, dtype), TaskContext.get().partitionId(), 0, None
+        pieces, part, seq, file = piece_ids(definition, width), TaskContext.get().partitionId(), 0, None
 
         def closed(f: RecordFile) -> pa.RecordBatch:
             f.close()
