@@ -168,6 +168,38 @@ def test_mixed_documents_keep_their_columns(docs):
     assert all(r.n_chars == len(r.text) and r.text.strip() for r in mixed.collect())
 
 
+def test_every_mixed_row_is_an_unbroken_passage(spark):
+    texts = {i: " ".join(f"d{i}w{j}" for j in range(size)) for i, size in enumerate([900, 5, 40, 333, 1, 0, 700])}
+    docs = spark.createDataFrame([(i, t, "ab"[i % 2]) for i, t in texts.items()], "doc_id long, text string, source string")
+    rows = mixing.mix_sources(docs, block_words=16).collect()
+    assert all(r.text in texts[r.doc_id] for r in rows)
+    drawn = mixing.drawn_pieces(docs.withColumn("size", F.size(F.split("text", " ")).cast("long")), "doc_id", 16).collect()
+    words = {i: sum(r.words * r.times for r in drawn if r.doc_id == i) for i in texts if i != 5}
+    assert words == {i: sum(len(r.text.split()) for r in rows if r.doc_id == i) for i in words}
+    assert any(len(r.text.split()) > 32 for r in rows)
+
+
+def test_shards_draw_sources_in_proportion_to_what_is_owed():
+    slots, shards = [6000, 0, 3000, 1000], 10
+    draws = mixing.draw_counts(slots, shards, seed=3)
+    for source, wanted in enumerate(slots):
+        runs = sorted((first, n) for _, s, first, n in draws if s == source)
+        assert sum(n for _, n in runs) == wanted
+        assert [first for first, _ in runs] == [sum(n for _, n in runs[:i]) for i in range(len(runs))]
+    for shard in range(shards):
+        counts = {s: n for sh, s, _, n in draws if sh == shard}
+        assert sum(counts.values()) == 1000 and 500 < counts[0] < 700
+
+
+def test_targets_stop_at_the_limit_and_pass_on_the_excess():
+    sizes = {"b": 1000, None: 4000, "a": 100, "c": 3000}
+    # 150% of 8,100 words by weights a 3, b 1, c 2, null 3: a stops at 200; the rest is shared 1 to 2 to 3.
+    targets = {s.source: s.target for s in mixing.source_shares(sizes, (3, 1, 2), 1.5, 2, 1)}
+    rest = 1.5 * 8100 - 200
+    assert targets["a"] == 200
+    assert targets["b"] == pytest.approx(rest / 6) and targets["c"] == pytest.approx(rest / 3) and targets[None] == pytest.approx(rest / 2)
+
+
 def test_scores_match_counts_and_beat_single_words(spark):
     # Made-up sentences: each word has one likely successor.
     texts = [" ".join(f"k{(i + j) % 50}" for j in range(40)) for i in range(300)] + [None, "", "new"]
@@ -228,7 +260,7 @@ def test_encoders_give_the_ids_of_the_library(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     library = Tokenizer.from_file(path)
     library.no_padding(), library.no_truncation()
-    mine = bpe.PrefixEncoder(bpe.definition_of(path)) if name[0] == "w" else token_records.PieceIds(Tokenizer.from_file(path), "<i4")
+    mine = bpe.PrefixEncoder(bpe.definition_of(path)) if name[0] == "w" else token_records.PieceIds(Tokenizer.from_file(path), 4)
     for text in [*ODD_TEXTS, PROSE]:
         ids = library.encode(text, add_special_tokens=False).ids
         assert list(struct.unpack(f"<{len(ids)}i", mine.encode(text))) == ids

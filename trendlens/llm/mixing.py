@@ -57,6 +57,20 @@ def source_shares(
     return shares
 
 
+#: Slots of a shard that are listed at once.
+SLOTS_AT_ONCE = 1 << 16
+#: The unbroken runs of the pieces that were drawn at least ``copy`` times.
+UNBROKEN_RUNS = """aggregate(
+    filter(pieces, p -> p.times >= copy),
+    cast(array() as array<struct<start: bigint, end: bigint>>),
+    (runs, p) -> if(
+        size(runs) > 0 and element_at(runs, -1).end = p.first_word,
+        concat(slice(runs, 1, size(runs) - 1), array(struct(element_at(runs, -1).start as start, p.end as end))),
+        concat(runs, array(struct(p.first_word as start, p.end as end)))
+    )
+)"""
+
+
 def draw_counts(slots: list[int], shards: int, seed: int) -> list[tuple[int, int, int, int]]:
     """(shard, source number, first slot, slots): multinomial source counts for each output shard.
 
@@ -107,10 +121,11 @@ def drawn_pieces(
 
     ``sized`` has source and size (words) besides its own columns. Each
     source's documents, in the given order, are one run of words packed into
-    blocks. Returns one row for each document and block it touches, with
-    source_size, target, the document's position in its source, first_word
-    and words (the piece of the document in that block) and times, how often
-    the block was drawn. A document without words has one row with words 0.
+    blocks. Returns one row for each document, block it touches and output
+    ``shard`` that drew the block, with source_size, target, the document's
+    position in its source, first_word and words (the piece of the document in
+    that block) and times, how often the shard drew it. A block that no shard
+    drew, and a document without words, have one row with a null shard.
     The sources' sizes pass through the driver: a mix names its sources.
     """
     rows = sized.drop("position", "before")
@@ -128,12 +143,13 @@ def drawn_pieces(
     slots = (
         draws.join(named.select("number", "blocks"), "number")
         .repartition(shards, "number", "shard")
-        .withColumn("slot", F.explode(F.expr("sequence(first, first + n - 1)")))
+        .withColumn("part", F.explode(F.expr(f"sequence(first, first + n - 1, {SLOTS_AT_ONCE})")))
+        .withColumn("slot", F.explode(F.expr(f"sequence(part, least(part + {SLOTS_AT_ONCE}, first + n) - 1)")))
     )
     turn = F.xxhash64(F.lit(seed), "number", F.floor(F.col("slot") / F.col("blocks")))
     drawn = (
-        slots.select("number", permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), turn).alias("block"))
-        .groupBy("number", "block")
+        slots.select("number", "shard", permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), turn).alias("block"))
+        .groupBy("number", "block", "shard")
         .agg(F.count("*").alias("times"))
     )
     pieces = (
@@ -147,6 +163,7 @@ def drawn_pieces(
         "source_size",
         "target",
         "position",
+        "shard",
         (F.col("_from") - F.col("before")).alias("first_word"),
         (F.col("_to") - F.col("_from")).alias("words"),
         F.coalesce("times", F.lit(0)).alias("times"),
@@ -156,27 +173,33 @@ def drawn_pieces(
 def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The documents as the mix takes them, with the columns of ``docs``.
 
-    A document drawn twice gives two rows. Where the edge of a block cuts a
-    document, a row has only the words that were drawn, in order, and n_chars
-    is their length. Documents without words, and those that no block drawn
-    holds, do not appear. Rows may repeat ids; each counts as a document.
+    A document drawn twice gives two rows. Where only some blocks of a
+    document were drawn, each unbroken run of them gives a row with the words
+    in it, and n_chars is their length. Documents without words, and those
+    that no block drawn holds, do not appear. Rows may repeat ids; each counts
+    as a document.
     """
     keyed = stage(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "mix").df
     sized = keyed.select("row", F.col("doc.source").alias("source"), word_count(F.col("doc.text")).alias("size"))
     taken = (
         drawn_pieces(sized, "row", block_words)
         .filter("times > 0 and words > 0")
+        .groupBy("row", "size", "first_word", (F.col("first_word") + F.col("words")).alias("end"))
+        .agg(F.sum("times").alias("times"))
         .groupBy("row", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("first_word", "words", "times"))).alias("pieces"))
-        .withColumn("copy", F.explode(F.expr("sequence(1, array_max(pieces.times))")))
-        .withColumn("pieces", F.expr("filter(pieces, p -> p.times >= copy)"))
+        .agg(F.sort_array(F.collect_list(F.struct("first_word", "end", "times"))).alias("pieces"))
+        .select("row", "size", F.expr(f"flatten(transform(sequence(1, array_max(pieces.times)), copy -> {UNBROKEN_RUNS}))").alias("runs"))
     )
-    whole = F.expr("aggregate(pieces, 0L, (n, p) -> n + p.words) = size")
-    parts = F.regexp_extract_all("doc.text", F.lit(rf"{WORD_PATTERN}[\x20\x09-\x0D]*"), F.lit(0))
-    cut = F.array_join(
-        F.flatten(F.transform("pieces", lambda p: F.slice(parts, (p.first_word + 1).cast("int"), p.words.cast("int")))), ""
-    )
-    mixed = keyed.join(taken, "row").withColumn("text", F.when(whole, F.col("doc.text")).otherwise(cut))
+    words = F.regexp_extract_all("doc.text", F.lit(rf"{WORD_PATTERN}[\x20\x09-\x0D]*"), F.lit(0))
+
+    def passages(parts: Column) -> Column:
+        return F.transform("runs", lambda r: F.array_join(F.slice(parts, (r["start"] + 1).cast("int"), (r["end"] - r["start"]).cast("int")), ""))
+
+    # The lambda's argument is worked out once for a text, not once for each run.
+    cut = F.flatten(F.transform(F.array(words), passages))
+    whole = F.forall("runs", lambda r: r["end"] - r["start"] == F.col("size"))
+    texts = F.when(whole, F.transform("runs", lambda r: F.col("doc.text"))).otherwise(cut)
+    mixed = keyed.join(taken, "row").select("doc", F.explode(texts).alias("text"))
     replaced = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return mixed.select(*[replaced.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
