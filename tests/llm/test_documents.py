@@ -3,7 +3,9 @@
 import base64
 import os
 import random
+import re
 import struct
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -313,6 +315,60 @@ def test_personal_data_spans(spark):
     assert [r.spans for r in found.orderBy("doc_id").collect()] == list(cases.values())
 
 
+def plain_spans(text):
+    """Spans of personal data by the plain patterns, one match after another."""
+    plain = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+    out = []
+    for number, (kind, pattern) in enumerate(plain.items()):
+        for m in re.finditer(pattern, text):
+            digits = [int(d) for d in m[0] if d in "0123456789"]
+            luhn = sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits)))
+            if {
+                "email": True,
+                "ip": all(int(part) <= 255 for part in m[0].split(".")) if kind == "ip" else False,
+                "card": 14 <= len(digits) <= 19 and luhn % 10 == 0,
+                "phone": 10 <= len(digits) <= 15,
+            }[kind]:
+                out.append((m.start(), number, m.end()))
+    return sorted(out)
+
+
+def test_personal_data_matches_plain_patterns(spark):
+    # Made-up strings of the characters that the patterns look for.
+    rng = random.Random(5)
+    pieces = ["1", "23", "4111111111111111", "255", "7", ".", ".", "-", " ", "  ", "+", "(", ")", "@", "a", "b.c", "é", "🎈", "\n", "_", "+49 30 1234567"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(1, 60))) for _ in range(1500)]
+    given = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data.find_personal_data(given).select("doc_id", "base").collect()
+    assert len(found) == len(texts)
+    for r in found:
+        assert [tuple(s) for s in r.base] == plain_spans(texts[r.doc_id]), texts[r.doc_id]
+
+
+def test_texts_with_very_many_spans_end_soon(spark):
+    # Made-up addresses.
+    n = 50_000
+    given = spark.createDataFrame([(0, " ".join(f"to u{i}@a.org" for i in range(n)))], "doc_id long, text string")
+    began = time.monotonic()
+    (found,) = personal_data.find_personal_data(given).collect()
+    assert len(found.base) == n and (found.base[-1].start, found.base[-1].end) == (len(given.first().text) - 12, len(given.first().text))
+    assert time.monotonic() - began < 120
+
+
+def test_contexts_of_any_length_reveal_identifiers(spark):
+    # Made-up contact lines: a very long word or gap stands before the address.
+    word = "x" * 300
+    seeds = [f"Call {word}: {' ' * 200}name{i}@home.org" for i in range(3)]
+    given = spark.createDataFrame(list(enumerate([*seeds, f"call {word}: name7(at)home"])), "doc_id long, text string")
+    found = personal_data.find_personal_data(given).filter("size(revealed) > 0").collect()
+    assert [r.doc_id for r in found] == [3]
+
+
 def test_contexts_reveal_unknown_identifiers(spark):
     # Made-up contact lines.
     seeds = [f"Some plain words here. Contact mail: user{i}@site{i % 5}.org and more" for i in range(40)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,8 @@ KINDS = list(PATTERNS)
 #: Words with a digit or an at sign, and runs of such words, are what contexts can reveal.
 SLOT_WORD = r"[^\s0-9@]*+[0-9@]\S*+"
 SLOT = rf"(?<!\S){SLOT_WORD}(?:\x20{SLOT_WORD})*+"
-#: Characters ahead of a slot in which its contexts, the two words and the single word before it, are looked for.
-CONTEXT_CHARS = 80
-CONTEXTS = (r"(?:^|\s)(\S+\s+\S+)\s*$", r"(\S+)\s*$")
+#: Array entries that are summed or searched as one block, so that a text's time grows little faster than its spans.
+BLOCK = 128
 #: A context must lead to this many different seeds.
 LEAST_SEEDS = 3
 #: Up to so many contexts are sent to the workers; more are joined by shuffling, with the same result.
@@ -32,27 +33,64 @@ LEAST_CONFIDENCE = 0.5
 ROUNDS = 3
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def blocks_of(values: Column) -> Column:
+    """The array cut into arrays of up to BLOCK entries; the last one may be empty."""
+    return once(
+        values,
+        lambda v: F.transform(F.sequence(F.lit(0), F.floor(F.size(v) / BLOCK).cast("int")), lambda i: F.slice(v, i * BLOCK + 1, F.lit(BLOCK))),
+    )
+
+
+def running_sums(values: Column) -> Column:
+    """The sum of an integer array up to and with each of its entries."""
+
+    def last(sums: Column) -> Column:
+        return F.coalesce(F.try_element_at(sums, F.lit(-1)), F.lit(0))
+
+    def of_block(block: Column) -> Column:
+        return F.aggregate(block, F.expr("cast(array() as array<int>)"), lambda sums, v: F.concat(sums, F.array(last(sums) + v)))
+
+    def joined(blocks: Column) -> Column:
+        return once(
+            of_block(F.transform(blocks, last)),
+            lambda ends: F.flatten(
+                F.transform(blocks, lambda block, i: F.transform(block, lambda v: v + F.coalesce(F.get(ends, i - 1), F.lit(0))))
+            ),
+        )
+
+    return once(F.transform(blocks_of(values), of_block), joined)
+
+
 def spans(text: Column, pattern: str) -> Column:
-    """All matches of ``pattern`` as (start, end, value, ahead), in code points.
+    """All matches of ``pattern`` as (start, end, value, gap), places in code points.
 
-    The text between matches gives their places. ``ahead`` is the text that
-    directly precedes a match, earlier matches included, shortened to a context's length.
+    ``gap`` is the text between a match and the one before it; the lengths of
+    gaps and matches give the places.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    start = F.expr("named_struct('at', 0, 'last', '', 'all', cast(array() as array<struct<start:int,end:int,value:string,ahead:string>>))")
 
-    def add(state: Column, pair: Column) -> Column:
-        at = state["at"] + F.length(pair["gap"])
-        end = at + F.length(pair["value"])
-        ahead = F.right(F.concat(state["last"], pair["gap"]), F.lit(CONTEXT_CHARS))
-        span = F.struct(at.alias("start"), end.alias("end"), pair["value"].alias("value"), ahead.alias("ahead"))
-        last = F.right(F.concat(ahead, pair["value"]), F.lit(CONTEXT_CHARS))
-        return F.struct(end.alias("at"), last.alias("last"), F.concat(state["all"], F.array(span)).alias("all"))
+    def placed(match: Column) -> Column:
+        lengths = F.transform(match["values"], lambda v, i: F.length(v) + F.length(F.get(match["gaps"], i)))
+        return once(
+            running_sums(lengths),
+            lambda ends: F.transform(
+                match["values"],
+                lambda v, i: F.struct(
+                    (F.get(ends, i) - F.length(v)).alias("start"),
+                    F.get(ends, i).alias("end"),
+                    v.alias("value"),
+                    F.get(match["gaps"], i).alias("gap"),
+                ),
+            ),
+        )
 
-    pairs = F.zip_with(found, F.slice(between, 1, F.greatest(F.size(found), F.lit(1))), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-    walked = F.aggregate(F.filter(pairs, lambda p: p["value"].isNotNull()), start, add)["all"]
-    return F.when(text.rlike(pattern), walked).otherwise(start["all"])
+    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    found = once(F.struct(values.alias("values"), F.split(text, pattern, -1).alias("gaps")), placed)
+    return F.when(text.rlike(pattern), found).otherwise(F.expr("cast(array() as array<struct<start:int,end:int,value:string,gap:string>>)"))
 
 
 def _passes(kind: str, value: Column) -> Column:
@@ -79,24 +117,51 @@ def _found(text: Column) -> Column:
     return F.array_sort(F.concat(*[of_kind(i, kind) for i, kind in enumerate(KINDS)]))
 
 
+def _last_words(text: Column, n: int) -> Column:
+    return F.substring_index(F.trim(F.regexp_replace(text, r"\s+", " ")), " ", -n)
+
+
 def _slots(text: Column, seeds: Column) -> Column:
-    """Identifier-like runs of words with a context, and the kind of the seed each one holds, if any."""
-
-    def context(ahead: Column, pattern: str) -> Column:
-        return lower_ascii(F.regexp_replace(F.regexp_extract(ahead, pattern, 1), r"\s+", " "))
-
-    def slot(s: Column) -> Column:
-        inside = F.filter(seeds, lambda seed: (seed["start"] < s["end"]) & (seed["end"] > s["start"]))
-        value = F.regexp_replace(s["value"], r"[\p{Punct}&&[^)]]+$", "")
-        return F.struct(
-            s["start"].alias("start"),
-            (s["start"] + F.length(value)).alias("end"),
-            value.alias("value"),
-            F.filter(F.array(*[context(s["ahead"], pattern) for pattern in CONTEXTS]), lambda c: c != "").alias("contexts"),
-            F.get(inside, F.lit(0))["kind"].alias("kind"),
+    """Identifier-like runs of words with a context, and the kind of the seed each one holds, if any.
+
+    Contexts are the two words and the single word ahead of a run, of any length.
+    """
+
+    def seed_kind(s: Column, blocks: Column) -> Column:
+        near = F.filter(blocks, lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"]))
+        inside = F.filter(F.flatten(near["seeds"]), lambda seed: (seed["start"] < s["end"]) & (seed["end"] > s["start"]))
+        return F.get(inside, F.lit(0))["kind"]
+
+    def contexts(runs: Column, tails: Column, i: Column) -> Column:
+        # Two runs and the gaps after them hold two words at least.
+        ahead = F.concat_ws(" ", F.get(runs, i - 2)["value"], F.get(tails, i - 1), F.get(runs, i - 1)["value"], F.get(tails, i))
+        return once(
+            lower_ascii(_last_words(ahead, 2)),
+            lambda two: F.filter(F.array_distinct(F.array(two, F.substring_index(two, " ", -1))), lambda c: c != ""),
         )
 
-    return F.filter(F.transform(spans(text, SLOT), slot), lambda s: (F.size(s["contexts"]) > 0) & (s["end"] > s["start"]))
+    def slots(runs: Column, tails: Column, blocks: Column) -> Column:
+        def slot(s: Column, i: Column) -> Column:
+            value = F.regexp_replace(s["value"], r"[\p{Punct}&&[^)]]+$", "")
+            return F.struct(
+                s["start"].alias("start"),
+                (s["start"] + F.length(value)).alias("end"),
+                value.alias("value"),
+                contexts(runs, tails, i).alias("contexts"),
+                seed_kind(s, blocks).alias("kind"),
+            )
+
+        return F.filter(F.transform(runs, slot), lambda s: (F.size(s["contexts"]) > 0) & (s["end"] > s["start"]))
+
+    bounded = F.transform(
+        blocks_of(seeds), lambda b: F.struct(F.get(b, F.lit(0))["start"].alias("start"), F.array_max(b["end"]).alias("end"), b.alias("seeds"))
+    )
+    return once(
+        spans(text, SLOT),
+        lambda runs: once(
+            F.transform(runs, lambda s: _last_words(s["gap"], 2)), lambda tails: once(bounded, lambda blocks: slots(runs, tails, blocks))
+        ),
+    )
 
 
 def learn_contexts(slots: DataFrame, texts: DataFrame) -> DataFrame:
@@ -111,15 +176,14 @@ def learn_contexts(slots: DataFrame, texts: DataFrame) -> DataFrame:
     the stronger of the two lengths counts.
     """
     seeds = slots.filter("kind is not null")
-    kinds = seeds.groupBy("context", "kind").agg(F.count("*").alias("n"), F.collect_set(F.pmod(F.xxhash64("value"), F.lit(64))).alias("values"))
+    # A value counts once for a context, under the first of its kinds.
+    values = seeds.groupBy("context", "value").agg(F.min("kind").alias("kind"), F.count("*").alias("n"))
+    kinds = values.groupBy("context", "kind").agg(F.sum("n").alias("n"), F.count("*").alias("different"))
     candidates = (
         kinds.groupBy("context")
-        .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_list("values")))).alias("different"),
-            F.max(F.struct("n", -F.col("kind"))).alias("most"),
-        )
+        .agg(F.sum("different").alias("different"), F.max(F.struct("n", (-F.col("kind")).alias("kind"))).alias("most"))
         .filter(F.col("different") >= LEAST_SEEDS)
-        .select("context", (-F.col("most.col2")).alias("leads_to"))
+        .select("context", (-F.col("most.kind")).alias("leads_to"))
     )
     candidates = stage(candidates, "contexts").df
     n = candidates.count()
