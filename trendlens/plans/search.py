@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.dates import utc_date
 from trendlens.functions.text import format_weight
-from trendlens.operators import phrases
+from trendlens.operators import phrases, spelling
 from trendlens.operators import search as ops
 from trendlens.operators.search import SearchIndex
 from trendlens.plans import common
 from trendlens.plans.features import window_tfidf
 from trendlens.plans.sql_fragments import BM25_EXPR, CONFORMED_CTE, INDEX_CTE
 from trendlens.session import new_work_dir
+from trendlens.sources.staging import stage
 
 TOPIC_KEYS = ["set_id", "topic"]
 
@@ -66,10 +67,10 @@ SELECT set_id, topic, term FROM queries
 """
 
 
-def _topic_matches(spark, data_dir, index: SearchIndex) -> DataFrame:
-    """Postings of each saved topic's words inside its closed date range."""
+def _topic_matches(spark, data_dir, index: SearchIndex, queries: DataFrame | None = None) -> DataFrame:
+    """Postings of each saved topic's words, or of its terms in ``queries``, inside its closed date range."""
     topics = common.topic_sets(spark, data_dir)
-    q = ops.topic_queries(topics).join(topics.select(*TOPIC_KEYS, "start_date", "end_date"), TOPIC_KEYS)
+    q = (queries or ops.topic_queries(topics)).join(topics.select(*TOPIC_KEYS, "start_date", "end_date"), TOPIC_KEYS)
     m = ops.match_postings(index, q, TOPIC_KEYS + ["start_date", "end_date"])
     return m.filter(F.col("published_date").between(F.col("start_date"), F.col("end_date")))
 
@@ -121,6 +122,64 @@ FROM ranked r JOIN stored_articles a USING (id) WHERE r.rank <= 5
 """
 
 
+def fuzzy_keyword_search(spark: SparkSession, data_dir: str, n: int = 5, index_path: str | None = None) -> DataFrame:
+    """As ``related_articles``, but a topic's word that no article holds also
+    finds the terms one edit away from it, such as words that lost a letter in
+    cleaning; ``terms`` lists the query terms that an article contains."""
+    words = topic_queries(spark, data_dir).withColumnRenamed("term", "word")
+    stored = common.stored_articles(spark, data_dir)
+    if index_path:
+        vocabulary = ops.read_index(spark, index_path).term_stats.select("term")
+    else:
+        vocabulary = ops.index_tokens(stored).select(F.explode("tokens").alias("term")).distinct()
+    meant = spelling.spelt_like(words.select("word").distinct(), vocabulary)
+    queries = stage(words.join(meant, "word").select(*TOPIC_KEYS, "term").distinct(), "query-terms").df
+    index = collection_index(spark, data_dir, index_path, queries)
+    matches = _topic_matches(spark, data_dir, index, queries)
+    ranked = ops.top_k(ops.score_matches(index, matches, TOPIC_KEYS), TOPIC_KEYS, n)
+    held = (
+        matches.join(F.broadcast(ranked.select(*TOPIC_KEYS, "id")), [*TOPIC_KEYS, "id"])
+        .groupBy(*TOPIC_KEYS, "id")
+        .agg(F.array_sort(F.collect_set("term")).alias("terms"))
+    )
+    out = ops.with_article_fields(ranked.join(held, [*TOPIC_KEYS, "id"]), stored)
+    return out.select(*TOPIC_KEYS, "rank", "id", "score", "terms", "title", "published_date", "url", "section")
+
+
+FUZZY_KEYWORD_SEARCH_SQL = f"""
+WITH {INDEX_CTE},
+words AS (SELECT DISTINCT term AS word FROM queries),
+meant AS (
+  SELECT word, word AS term FROM words WHERE word IN (SELECT term FROM term_stats)
+  UNION ALL
+  SELECT w.word, t.term FROM words w JOIN term_stats t ON abs(length(t.term) - length(w.word)) <= 1
+  WHERE w.word NOT IN (SELECT term FROM term_stats) AND len(list_filter(range(0, length(w.word) + 1), lambda i:
+    left(w.word, i) = left(t.term, i) AND (
+      substr(w.word, i + 2) = substr(t.term, i + 1) OR substr(w.word, i + 1) = substr(t.term, i + 2)
+      OR substr(w.word, i + 2) = substr(t.term, i + 2)
+      OR (substr(w.word, i + 3) = substr(t.term, i + 3) AND substr(w.word, i + 1, 1) = substr(t.term, i + 2, 1)
+          AND substr(w.word, i + 2, 1) = substr(t.term, i + 1, 1))))) > 0
+),
+wider AS (SELECT DISTINCT q.set_id, q.topic, m.term FROM queries q JOIN meant m ON m.word = q.term),
+scores AS (
+  SELECT q.set_id, q.topic, p.id, sum({BM25_EXPR}) AS score, list_sort(list(q.term)) AS terms
+  FROM wider q
+  JOIN (SELECT DISTINCT set_id, topic, start_date, end_date FROM topic_sets) t USING (set_id, topic)
+  JOIN postings p ON p.term = q.term AND p.published_date BETWEEN t.start_date AND t.end_date
+  JOIN term_stats s ON s.term = q.term
+  CROSS JOIN corpus c
+  GROUP BY q.set_id, q.topic, p.id
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY set_id, topic ORDER BY round(score, 6) DESC, id) AS INTEGER) AS rank
+  FROM scores
+)
+SELECT r.set_id, r.topic, r.rank, r.id, r.score, r.terms, a.title,
+       CAST(a.published_date AT TIME ZONE 'UTC' AS DATE) AS published_date, a.url, a.section
+FROM ranked r JOIN stored_articles a USING (id) WHERE r.rank <= 5
+"""
+
+
 def keyword_search(spark: SparkSession, data_dir: str, n: int = 10, index_path: str | None = None) -> DataFrame:
     """Ranked search of the whole collection for the words of topic 1 of the
     earliest saved set; the ``n`` best articles."""
