@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trendlens.functions.dates import utc_date
 from trendlens.functions.text import format_weight
-from trendlens.operators import phrases, spelling
+from trendlens.operators import phrases, spelling, variety
 from trendlens.operators import search as ops
 from trendlens.operators.search import SearchIndex
 from trendlens.plans import common
@@ -180,6 +180,18 @@ FROM ranked r JOIN stored_articles a USING (id) WHERE r.rank <= 5
 """
 
 
+def topic_reading_list(spark: SparkSession, data_dir: str, n: int = 5, index_path: str | None = None) -> DataFrame:
+    """For every saved topic, ``n`` articles that together cover it: relevant
+    ones that share few words with those already chosen."""
+    stored = common.stored_articles(spark, data_dir)
+    scores = stage(_topic_scores(spark, data_dir, index_path).select(*TOPIC_KEYS, "id", "score"), "scores").df
+    highest = scores.groupBy(*TOPIC_KEYS).agg(F.max("score").alias("highest"))
+    candidates = scores.join(highest, TOPIC_KEYS).withColumn("relevance", F.col("score") / F.col("highest"))
+    articles = ops.index_tokens(stored).select("id", F.array_distinct("tokens").alias("tokens"))
+    out = ops.with_article_fields(variety.varied_choice(candidates, articles, TOPIC_KEYS, n), stored)
+    return out.select(*TOPIC_KEYS, "place", "id", "relevance", "overlap", "title", "published_date", "url", "section")
+
+
 def keyword_search(spark: SparkSession, data_dir: str, n: int = 10, index_path: str | None = None) -> DataFrame:
     """Ranked search of the whole collection for the words of topic 1 of the
     earliest saved set; the ``n`` best articles."""
