@@ -42,7 +42,8 @@ def exact_duplicates(
     levels, width = [], first_digit
     while True:
         digits = rows.withColumn("digit", lower_ascii(F.substring("rest", 1, width)))
-        split = digits.groupBy("group", "digit").agg(F.count("*").alias("size"), F.min("row").alias("next"))
+        # Written, the counts are a table of their own, so the planner may split a large group's rows in the join.
+        split = stage(digits.groupBy("group", "digit").agg(F.count("*").alias("size"), F.min("row").alias("next")), "radix").df
         open_ = (F.col("size") > 1) & (F.length("digit") == width)
         level = digits.join(split, ["group", "digit"]).select(
             "doc",
