@@ -70,7 +70,8 @@ SELECT set_id, topic, term FROM queries
 def _topic_matches(spark, data_dir, index: SearchIndex, queries: DataFrame | None = None) -> DataFrame:
     """Postings of each saved topic's words, or of its terms in ``queries``, inside its closed date range."""
     topics = common.topic_sets(spark, data_dir)
-    q = (queries or ops.topic_queries(topics)).join(topics.select(*TOPIC_KEYS, "start_date", "end_date"), TOPIC_KEYS)
+    queries = ops.topic_queries(topics) if queries is None else queries
+    q = queries.join(topics.select(*TOPIC_KEYS, "start_date", "end_date"), TOPIC_KEYS)
     m = ops.match_postings(index, q, TOPIC_KEYS + ["start_date", "end_date"])
     return m.filter(F.col("published_date").between(F.col("start_date"), F.col("end_date")))
 
