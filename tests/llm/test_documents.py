@@ -158,6 +158,12 @@ def test_mix_meets_targets_and_repeats(spark):
     assert sum(t for t, _ in targets.values()) == pytest.approx(1.5 * sum(s for _, _, s in many))
 
 
+def test_drawn_blocks_are_not_copied_to_every_task(spark):
+    sized = spark.createDataFrame([(i, "ab"[i % 2], 50) for i in range(40)], "doc_id long, source string, size long")
+    plan = mixing.drawn_pieces(sized, "doc_id", block_words=8)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [number" in plan
+
+
 def test_permutation_reaches_every_index(spark):
     for n in (1, 2, 97):
         at = mixing.permuted(F.col("id"), F.lit(n).cast("long"), F.lit(3))

@@ -158,7 +158,8 @@ def drawn_pieces(
         .withColumn("_from", F.greatest("before", F.col("block") * block_words))
         .withColumn("_to", F.least(F.col("before") + F.col("size"), (F.col("block") + 1) * block_words))
     )
-    return pieces.join(drawn, ["number", "block"], "left").select(
+    # Both sides grow with the texts; the planner takes the drawn blocks, made from a few rows, for small.
+    return pieces.join(drawn.hint("merge"), ["number", "block"], "left").select(
         *rows.columns,
         "source_size",
         "target",
