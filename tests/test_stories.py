@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import date, timedelta
 from math import log, sqrt
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from trendlens.operators import stories
@@ -43,6 +44,23 @@ def test_links_equal_comparing_all_pairs(spark):
         found = stories.similar_pairs(vectors, days, least).collect()
         assert len(found) == len({(min(r), max(r)) for r in found})
         assert {(min(r), max(r)) for r in found} == plain_links(rows, days, least)
+        # The same from groups of a few articles that meet one another.
+        small = stories.similar_pairs(vectors, days, least, group_size=7).collect()
+        assert sorted((min(r), max(r)) for r in small) == sorted(plain_links(rows, days, least))
+
+
+def test_spanning_links_connect_the_same_articles():
+    rng = np.random.default_rng(5)
+    for density in (0, 0.03, 0.1, 0.9):
+        linked = rng.random((40, 30)) < density
+        kept = stories.spanning_links(linked)
+        assert not (kept & ~linked).any() and kept.sum() <= 69
+
+        def reached(links):
+            near = np.block([[np.eye(40), links], [links.T, np.eye(30)]])
+            return np.linalg.matrix_power(near, 70) > 0
+
+        assert (reached(kept) == reached(linked)).all()
 
 
 def test_stories_last_longer_than_a_link_reaches(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlens.operators.features import build_vocabulary, inverse_doc_freq, term_counts
@@ -15,6 +15,8 @@ from trendlens.sources.staging import stage
 MAX_DAYS = 3
 MIN_COSINE = 0.5
 COSINE_DECIMALS = 6
+#: Articles of a group that is compared with another one in one task.
+GROUP_SIZE = 2048
 
 
 def unit_vectors(tokens: DataFrame) -> DataFrame:
@@ -44,58 +46,83 @@ def unit_vectors(tokens: DataFrame) -> DataFrame:
     return tokens.select("id", "published_date").join(vectors, "id")
 
 
-def cosine(a_terms: Column, a_weights: Column, b_terms: Column, b_weights: Column) -> Column:
-    """Dot product of two vectors given as ascending term ids and their weights."""
-
-    def dots(at: pa.Array, aw: pa.Array, bt: pa.Array, bw: pa.Array) -> pa.Array:
-        def flat(terms: pa.Array, weights: pa.Array):
-            rows = pc.list_parent_indices(terms).to_numpy().astype(np.int64)
-            # One number for a row and a term; it ascends, as both do.
-            return rows << 32 | pc.list_flatten(terms).to_numpy(), rows, pc.list_flatten(weights).to_numpy()
-
-        a_keys, rows, a_values = flat(at, aw)
-        b_keys, _, b_values = flat(bt, bw)
-        if not len(a_keys) or not len(b_keys):
-            return pa.array(np.zeros(len(at)))
-        place = np.minimum(np.searchsorted(b_keys, a_keys), len(b_keys) - 1)
-        shared = b_keys[place] == a_keys
-        return pa.array(np.bincount(rows[shared], a_values[shared] * b_values[place[shared]], len(at)))
-
-    return F.arrow_udf(dots, "double")(a_terms, a_weights, b_terms, b_weights)
-
-
-def similar_pairs(vectors: DataFrame, max_days: int = MAX_DAYS, min_cosine: float = MIN_COSINE) -> DataFrame:
+def cosines(a: pa.Table, b: pa.Table) -> np.ndarray:
+    """Dot products of every vector of ``a`` with every one of ``b``, added up term by term."""
+
+    def by_term(vectors: pa.Table) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+        lists = vectors["terms"].combine_chunks()
+        terms, rows = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+        weights = vectors["weights"].combine_chunks().flatten().to_numpy()
+        order = np.argsort(terms, kind="stable")
+        found, starts = np.unique(terms[order], return_index=True)
+        return found, np.split(rows[order], starts[1:]), np.split(weights[order], starts[1:])
+
+    (a_terms, a_rows, a_weights), (b_terms, b_rows, b_weights) = by_term(a), by_term(b)
+    dots = np.zeros((a.num_rows, b.num_rows))
+    for i, j in zip(*np.intersect1d(a_terms, b_terms, return_indices=True)[1:], strict=True):
+        dots[a_rows[i][:, None], b_rows[j]] += np.outer(a_weights[i], b_weights[j])
+    return dots
+
+
+def spanning_links(linked: np.ndarray) -> np.ndarray:
+    """As few of the links between rows and columns as still connect all that they connect."""
+    kept, rows_left, columns_left = np.zeros_like(linked), linked.any(1), linked.any(0)
+    while rows_left.any():
+        rows = np.flatnonzero(rows_left)[:1]
+        while len(rows):
+            rows_left[rows] = False
+            columns = np.flatnonzero(linked[rows].any(0) & columns_left)
+            if not len(columns):
+                break
+            kept[rows[linked[np.ix_(rows, columns)].argmax(0)], columns] = True
+            columns_left[columns] = False
+            rows = np.flatnonzero(linked[:, columns].any(1) & rows_left)
+            kept[rows, columns[linked[np.ix_(rows, columns)].argmax(1)]] = True
+    return kept
+
+
+def similar_pairs(
+    vectors: DataFrame, max_days: int = MAX_DAYS, min_cosine: float = MIN_COSINE, spanning: bool = False, group_size: int = GROUP_SIZE
+) -> DataFrame:
     """``(a, b)``: pairs at most ``max_days`` apart whose cosine, rounded, is ``min_cosine`` or more.
 
-    An article is indexed only under its rarest terms, up to where the rest
-    of its vector is shorter than ``min_cosine``. Two vectors that share none
-    of these cannot reach it, since their dot product is at most the length of
-    either rest. Days are dealt to blocks of ``max_days + 1``, so only articles
-    of the same and the next block meet.
+    Days are dealt to blocks of ``max_days + 1``, so only articles of the same
+    and the next block meet. Blocks are cut into groups of about ``group_size``
+    articles, and each two groups that meet are compared in one task: vectors
+    travel once for each group they meet, not once for each article. With
+    ``spanning``, two groups give only as many pairs as connect the same articles.
     """
-    least = min_cosine - 0.5 * 10**-COSINE_DECIMALS - 1e-9
-    common = F.aggregate(
-        "weights",
-        F.struct(F.lit(0.0).alias("s"), F.lit(0).alias("n")),
-        lambda acc, w: F.struct(
-            (acc["s"] + w * w).alias("s"), (acc["n"] + F.when(acc["s"] + w * w < least * least, 1).otherwise(0)).alias("n")
-        ),
-    )["n"]
-    block = F.floor(F.unix_date("published_date") / F.lit(max_days + 1))
-    indexed = vectors.select(
-        "id", "published_date", block.alias("block"), F.explode(F.slice("terms", common + 1, F.size("terms"))).alias("term")
+    least = round(min_cosine - 0.5 * 10**-COSINE_DECIMALS, COSINE_DECIMALS + 6)
+    days = F.unix_date("published_date")
+    dated = vectors.select("id", days.alias("day"), F.floor(days / F.lit(max_days + 1)).alias("block"), "terms", "weights")
+    blocks = dated.groupBy("block").agg(F.ceil(F.count("*") / F.lit(group_size)).alias("groups"))
+    grouped = dated.join(blocks, "block").withColumn("group", F.pmod(F.xxhash64("id"), "groups")).drop("groups")
+    groups = blocks.select("block", F.explode(F.expr("sequence(0, groups - 1)")).alias("group"))
+    later = groups.select(F.col("block").alias("b_block"), F.col("group").alias("b_group"))
+    meetings = (
+        groups.withColumn("b_block", F.explode(F.array("block", F.col("block") + 1)))
+        .join(later, "b_block")
+        .filter("block < b_block or group <= b_group")
+        .withColumn("meeting", F.struct("block", "group", "b_block", "b_group"))
     )
-    later = indexed.select(
-        F.col("id").alias("b"), F.col("published_date").alias("b_date"), "term", F.explode(F.array(F.col("block"), F.col("block") - 1)).alias("block"),
-        F.col("block").alias("b_block"),
+    same = F.col("block").eqNullSafe(F.col("b_block")) & (F.col("group") == F.col("b_group"))
+    sides = meetings.select("meeting", "block", "group", F.lit(True).alias("first")).union(
+        meetings.filter(~same).select("meeting", "b_block", "b_group", F.lit(False))
     )
-    near = F.abs(F.datediff("published_date", "b_date")) <= max_days
-    once = (F.col("indexed.block") < F.col("b_block")) | (F.col("id") < F.col("b"))
-    pairs = indexed.alias("indexed").join(later, ["term", "block"]).filter(near & once).select(F.col("id").alias("a"), "b").distinct()
-    sides = [vectors.select(F.col("id").alias(s), F.col("terms").alias(f"{s}_terms"), F.col("weights").alias(f"{s}_weights")) for s in "ab"]
-    similarity = cosine(*[F.col(f"{s}_{c}") for s in "ab" for c in ("terms", "weights")])
-    compared = pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", similarity.alias("cosine"))
-    return compared.filter(F.round("cosine", COSINE_DECIMALS) >= min_cosine).select("a", "b")
+
+    def linked_articles(articles: pa.Table) -> pa.Table:
+        meeting = articles["meeting"][0].as_py()
+        within = (meeting["block"], meeting["group"]) == (meeting["b_block"], meeting["b_group"])
+        a = articles.filter(articles["first"])
+        b = a if within else articles.filter(pc.invert(articles["first"]))
+        apart = np.abs(a["day"].to_numpy()[:, None] - b["day"].to_numpy())
+        linked = (cosines(a, b) >= least) & (apart <= max_days)
+        linked = np.triu(linked, 1) if within else linked
+        rows, columns = np.nonzero(spanning_links(linked) if spanning else linked)
+        return pa.table({"a": a["id"].take(pa.array(rows)), "b": b["id"].take(pa.array(columns))})
+
+    met = grouped.join(sides, ["block", "group"]).select("meeting", "first", "id", "day", "terms", "weights")
+    return met.groupBy("meeting").applyInArrow(linked_articles, "a string, b string")
 
 
 def story_members(vectors: DataFrame, max_days: int = MAX_DAYS, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -111,7 +138,7 @@ def story_members(vectors: DataFrame, max_days: int = MAX_DAYS, min_cosine: floa
     firsts = copies.groupBy("published_date", "digest").agg(F.min("id").alias("first"))
     repeated = copies.join(firsts, ["published_date", "digest"]).filter("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
     compared = vectors.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-    links = similar_pairs(compared, max_days, min_cosine).union(repeated)
+    links = similar_pairs(compared, max_days, min_cosine, spanning=True).union(repeated)
     return connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("story"))
 
 
