@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import STORED_SCHEMA, TOPIC_SETS_SCHEMA, mini_corpus, stop_word_rows, write_folder
+from tests.builders import STORED_SCHEMA, TOPIC_SETS_SCHEMA, mini_corpus, stop_word_rows, ts, write_folder
 from trendlens.operators import search as ops
 from trendlens.plans import search
 
@@ -87,3 +87,22 @@ def test_model_and_search_windows(spark, folder):
     assert pushed == closed
     with pytest.raises(ValueError):
         date_window(arts, "2018-06-01", "2018-05-01")
+
+
+def test_best_other_articles_equal_ranking_all_matches(spark):
+    # Made-up articles of few words, so that many scores are equal.
+    rows = [(f"a{i:02d}", ts(2018, 5, 1), None, " ".join(f"w{i * j % 7}" for j in range(1 + i % 5)), None, None) for i in range(60)]
+    index = ops.build_index(spark.createDataFrame(rows, STORED_SCHEMA))
+    queries = spark.createDataFrame([(f"a{i:02d}", f"w{w}") for i in range(0, 60, 3) for w in {i % 7, i % 4, 99}], "query_id string, term string")
+    matches = ops.match_postings(index, queries, ["query_id"]).filter("id != query_id")
+    columns = ["query_id", "rank", "id", F.round("score", 6)]
+    wanted = ops.top_k(ops.score_matches(index, matches, ["query_id"]), ["query_id"], 3).select(*columns).collect()
+    found = ops.best_other_articles(index, queries, 3, articles_at_once=16, queries_at_once=6)
+    assert found.count() > len(wanted)
+    assert sorted(ops.top_k(found, ["query_id"], 3).select(*columns).collect()) == sorted(wanted)
+
+
+def test_postings_are_counted_where_their_article_lies(spark):
+    postings = ops.postings_of(ops.index_tokens(ops.dealt_by_article(spark.createDataFrame(mini_corpus(), STORED_SCHEMA))))
+    plan = postings._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "hashpartitioning(id" in plan
