@@ -5,6 +5,7 @@ import os
 import shutil
 import tempfile
 
+import pandas as pd
 import pytest
 
 from tests.builders import RAW_SCHEMA, TOPIC_SETS_SCHEMA, raw_row, ts
@@ -94,6 +95,29 @@ def test_term_counts_retract_replaced_versions(spark, folders):
     assert not [r for r in got if r[1] == "the"]
 
 
+def test_a_version_change_is_two_rows_whatever_it_counts_under():
+    class State:
+        exists, get = True, (dt.datetime(2018, 5, 1), 1, dt.date(2018, 5, 1), '["old","words"]')
+
+        def update(self, value):
+            self.get = value
+
+    state, day = State(), dt.date(2018, 5, 2)
+    landed = pd.DataFrame(
+        {
+            "id": "x",
+            "ingested_at": pd.to_datetime(["2018-05-02", "2018-05-02", "2018-04-01"]),
+            "row_index": [3, 4, 9],
+            "published_date": day,
+            "payload": ['["a"]', '["b","c"]', '["d"]'],
+        }
+    )
+    (changes,) = jobs._winner_deltas(("x",), iter([landed]), state)
+    assert list(map(tuple, changes.to_numpy())) == [(dt.date(2018, 5, 1), '["old","words"]', -1), (day, '["b","c"]', 1)]
+    assert state.get == (dt.datetime(2018, 5, 2), 4, day, '["b","c"]')
+    assert list(jobs._winner_deltas(("x",), iter([landed]), state)) == []
+
+
 def test_late_rows_are_emitted_once(spark, folders):
     base, landing = folders
     land(spark, landing, "f1", FILE_1, 1)
