@@ -24,6 +24,8 @@ WORD_END = "</w>"
 #: Stands for the end of a word in one character; no byte's character equals it.
 END = "\n"
 CACHED_WORDS = 500_000
+#: Beside other steps of a longer run, whose workers hold tables of their own.
+SHARED_CACHED_WORDS = 100_000
 #: White space as Unicode defines it; str.split() takes four control characters more.
 SPACE_CODES = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 SPACE = re.compile(f"[{''.join(map(chr, SPACE_CODES))}]+")
@@ -40,14 +42,14 @@ class PrefixEncoder:
     the last tokens back from the word's end gives the word's ids.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
         described = json.loads(definition)
         model = described["model"]
         vocab = {t.replace(WORD_END, END): i for t, i in model["vocab"].items()}
         self.special = {t["content"]: t["id"] for t in described["added_tokens"]}
         self.tokens = {i: t.replace(END, WORD_END) for t, i in vocab.items()} | {i: t for t, i in self.special.items()}
-        self.words = KnownEntries(self.encode_word, CACHED_WORDS)
-        self.parts_ids = KnownEntries(self.encode_part, CACHED_WORDS)
+        self.words = KnownEntries(self.encode_word, cached_words)
+        self.parts_ids = KnownEntries(self.encode_part, cached_words)
         self.pattern = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.by_special = re.compile("|".join(f"({re.escape(t)})" for t in self.special) or r"(?!)")
         self.found = ahocorasick.Automaton()
@@ -62,6 +64,7 @@ class PrefixEncoder:
             self.rank.setdefault((left, right), at)
             self.parts.setdefault(merged, (left, right, at))
         self.follows: dict[tuple[int, int], bool] = {}
+        self.cached_words = cached_words
 
     def edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """Tokens that lie at one end of ``token`` while it is merged, each with the rank that uses it up."""
@@ -98,7 +101,7 @@ class PrefixEncoder:
                     continue
                 pair = (last[start][0], token)
                 if pair not in follows:
-                    if len(follows) >= CACHED_WORDS:
+                    if len(follows) >= self.cached_words:
                         follows.clear()
                     follows[pair] = self.may_follow(*pair)
                 if not follows[pair]:
@@ -132,9 +135,9 @@ class PrefixEncoder:
 
 
 @cache
-def encoder(definition: str) -> PrefixEncoder:
+def encoder(definition: str, cached_words: int = CACHED_WORDS) -> PrefixEncoder:
     """The worker's encoder, kept from task to task."""
-    return PrefixEncoder(definition)
+    return PrefixEncoder(definition, cached_words)
 
 
 def definition_of(tokenizer_file: str) -> str:
@@ -142,15 +145,16 @@ def definition_of(tokenizer_file: str) -> str:
         return f.read()
 
 
-def encode(text: Column, definition: str) -> Column:
+def encode(text: Column, definition: str, cached_words: int = CACHED_WORDS) -> Column:
     """The text's token ids (array of int); a null, empty or blank text has none.
 
     ``definition`` is the JSON of a vocabulary that splits text into words
-    and marks their ends. Ids equal those of merging pairs by rank.
+    and marks their ends. Ids equal those of merging pairs by rank. Each worker
+    keeps the ids of up to ``cached_words`` words.
     """
 
     def ids(texts: pa.Array) -> pa.Array:
-        known = encoder(definition)
+        known = encoder(definition, cached_words)
         found = [known.encode(t.as_py() or "") for t in texts]
         offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in found]))).astype(np.int32)
         values = pa.Array.from_buffers(pa.int32(), int(offsets[-1]), [None, pa.py_buffer(b"".join(found))])
@@ -176,7 +180,7 @@ def decode(ids: Column, definition: str) -> Column:
 
 def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents with their token ids in ``token_ids``; a column of that name is replaced."""
-    return docs.withColumn("token_ids", encode(docs.text, definition_of(_file(tokenizer_dir))))
+    return docs.withColumn("token_ids", encode(docs.text, definition_of(_file(tokenizer_dir)), SHARED_CACHED_WORDS))
 
 
 def _file(tokenizer_dir: str | None) -> str:
