@@ -12,7 +12,7 @@ from tests.conftest import normalise
 from trendlens.operators.articles import clean_articles
 from trendlens.plans import articles, common
 from trendlens.session import new_work_dir
-from trendlens.sources import read_raw_export_csv, write_raw_export_csv
+from trendlens.sources import join_csv_parts, read_extract_csv, read_raw_export_csv, write_raw_export_csv, write_single_csv
 
 
 HEADER = (
@@ -67,3 +67,57 @@ def test_extract_from_export_files_equals_that_of_the_landed_table(spark, sf001)
     write_raw_export_csv(common.raw_articles(spark, sf001), exported)
     from_files = articles.extract_articles(spark, sf001, export_csv=exported)
     assert normalise(from_files.collect()) == normalise(articles.extract_articles(spark, sf001).collect())
+
+
+def landed_rows(spark) -> str:
+    """A data folder of 60 landed rows with few ids and dates and with line breaks in the bodies."""
+    rows = [
+        raw_row(i, f"a{i % 7}", f"2018-05-{1 + i % 5:02d}T10:00:00Z", f"title {i}", f"first line {i}\nsecond line", "uk", "f", ts(2018, 5, 1))
+        for i in range(60)
+    ]
+    data_dir = tempfile.mkdtemp(prefix="trendlens-csv-")
+    spark.createDataFrame(rows, RAW_SCHEMA).write.parquet(os.path.join(data_dir, "raw_articles.parquet"))
+    return data_dir
+
+
+def test_one_file_extract_is_read_back_in_parallel_and_in_written_order(spark):
+    data_dir = landed_rows(spark)
+    dest = new_work_dir(spark, "extract")
+    # Parts this small would otherwise be put together.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = articles.extract_articles(spark, data_dir, dest=dest)
+        returned = out.collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(out.inputFiles()) > 1
+    one_file = read_extract_csv(spark, dest)
+    assert len(one_file.inputFiles()) == 1
+    assert len(returned) == 60 and returned == one_file.collect()
+
+
+def test_parts_join_to_the_same_bytes_whatever_range_a_task_copies(spark):
+    parts, dest = new_work_dir(spark, "parts"), new_work_dir(spark, "joined")
+    df = spark.range(0, 40, 1, 5).selectExpr("id", "concat('line ', id, '\\n', repeat('x', int(id))) AS text")
+    write_single_csv(df, parts, single_file=False)
+    write_single_csv(df, dest)
+    for range_bytes in (None, 7, 100):
+        before = read_only_csv(dest)
+        join_csv_parts(spark, parts, dest, **({"range_bytes": range_bytes} if range_bytes else {}))
+        assert read_only_csv(dest) == before
+
+
+def test_a_store_with_one_writer_for_each_file_gets_the_same_extract(spark, monkeypatch):
+    data_dir = landed_rows(spark)
+    joined, written = new_work_dir(spark, "joined"), new_work_dir(spark, "written")
+    articles.extract_articles(spark, data_dir, dest=joined)
+    monkeypatch.setattr(articles, "mounted_folder", lambda spark, path: None)
+    articles.extract_articles(spark, data_dir, dest=written)
+    assert read_only_csv(written) == read_only_csv(joined)
+
+
+def read_only_csv(folder: str) -> bytes:
+    folder = folder.removeprefix("file:")
+    (name,) = [name for name in os.listdir(folder) if name.endswith(".csv")]
+    with open(os.path.join(folder, name), "rb") as f:
+        return f.read()

@@ -8,11 +8,12 @@ from trendlens.sources.tables import (
     stop_word_list,
     write_raw_export_csv,
 )
-from trendlens.sources.sinks import save_keyed_table, write_single_csv, read_extract_csv
+from trendlens.sources.sinks import join_csv_parts, save_keyed_table, write_single_csv, read_extract_csv
 
 __all__ = [
     "RAW_COLUMNS",
     "RAW_EXPORT_SCHEMA",
+    "join_csv_parts",
     "read_extract_csv",
     "read_raw_export_csv",
     "read_table",
